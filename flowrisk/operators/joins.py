@@ -28,9 +28,9 @@ def join_on_keys(
     keys = list(keys)
     if not keys:
         # A whole-table side (one group) joins on a constant key, never as a cross join.
-        left = left.withColumn("__all", F.lit(0))
-        right = right.withColumn("__all", F.lit(0))
-        return join_on_keys(left, right, ["__all"], how, broadcast_limit=broadcast_limit).drop("__all")
+        left = left.withColumn("__whole_table", F.lit(0))
+        right = right.withColumn("__whole_table", F.lit(0))
+        return join_on_keys(left, right, ["__whole_table"], how, broadcast_limit=broadcast_limit).drop("__whole_table")
     renamed = right.select(
         *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
         *[c for c in right.columns if c not in keys],
