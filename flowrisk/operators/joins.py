@@ -18,24 +18,30 @@ def join_on_keys(
     how: str = "inner",
     *,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    right_rows: int | None = None,
 ) -> DataFrame:
     """Join where NULL key parts match NULL (``<=>``), returning left's columns then right's.
 
-    The right side is counted first; it is broadcast only when the count is
-    within ``broadcast_limit``, otherwise both sides shuffle on the keys and
-    adaptive execution handles skewed keys.
+    The right side is counted first (or ``right_rows`` gives its known row
+    count); it is broadcast only when the count is within ``broadcast_limit``,
+    otherwise both sides shuffle on the keys and adaptive execution handles
+    skewed keys.  Callers cache or checkpoint a derived right side so that the
+    count does not recompute it.
     """
     keys = list(keys)
     if not keys:
         # A whole-table side (one group) joins on a constant key, never as a cross join.
         left = left.withColumn("__whole_table", F.lit(0))
         right = right.withColumn("__whole_table", F.lit(0))
-        return join_on_keys(left, right, ["__whole_table"], how, broadcast_limit=broadcast_limit).drop("__whole_table")
+        return join_on_keys(
+            left, right, ["__whole_table"], how, broadcast_limit=broadcast_limit, right_rows=right_rows
+        ).drop("__whole_table")
     renamed = right.select(
         *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
         *[c for c in right.columns if c not in keys],
     )
-    if right.count() <= broadcast_limit:
+    rows = right.count() if right_rows is None else right_rows
+    if rows <= broadcast_limit:
         renamed = F.broadcast(renamed)
     condition = [left[k].eqNullSafe(renamed[f"__key_{i}"]) for i, k in enumerate(keys)]
     joined = left.join(renamed, condition, how)

@@ -44,15 +44,20 @@ def add_positions(
     position_col: str = "position",
     *,
     window_row_limit: int = WINDOW_ROW_LIMIT,
+    largest_partition: int | None = None,
 ) -> DataFrame:
     """Add ``position_col``: the 1-based place of each row in its partition's order.
 
     ``order_by`` should be a total order (end with a unique column) when
     positions of tied rows matter; rows that tie on every column get distinct
-    positions in some order.
+    positions in some order.  ``largest_partition`` is the row count of the
+    biggest partition when the caller already knows it; otherwise it is
+    counted here.
     """
     keys = list(partition_by)
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    largest = largest_partition
+    if largest is None:
+        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest <= window_row_limit:
         window = Window.partitionBy(*keys).orderBy(*order_by)
         return df.withColumn(position_col, F.row_number().over(window).cast("long"))
@@ -114,9 +119,12 @@ def add_tiles(
 ) -> DataFrame:
     """Add ``tile_col``, the equal-count tile (1 = first in order) within each partition."""
     keys = list(partition_by)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-    ranked = add_positions(df, keys, order_by, "__pos", window_row_limit=window_row_limit)
-    sized = join_on_keys(ranked, sizes, keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size")).cache()
+    stats = sizes.agg(F.count(F.lit(1)), F.max("__size")).first()
+    ranked = add_positions(
+        df, keys, order_by, "__pos", window_row_limit=window_row_limit, largest_partition=stats[1] or 0
+    )
+    sized = join_on_keys(ranked, sizes, keys, right_rows=stats[0])
     return sized.withColumn(tile_col, tile_number("__pos", "__size", tiles)).drop("__pos", "__size")
 
 
@@ -137,33 +145,45 @@ def top_share(
     dropped before ranking; a partition keeps its bound only if at least
     ``ceil(m / d)`` rows reach it (checked exactly), else it is ranked whole.
     Every row ahead of a kept row also reaches the bound, so positions are exact.
+    The per-partition figures are small (one row per key) and are cached.
     """
     keys = list(partition_by)
     aggs = [F.count(F.lit(1)).alias("__m")]
     if prune_col is not None:
         quantile = max(0.0, 1.0 - 2.0 / share_denominator)
         aggs.append(F.percentile_approx(prune_col, quantile, 10_000).alias("__bound"))
-    sizes = df.groupBy(*keys).agg(*aggs).withColumn(
-        "__take", F.ceil(F.col("__m") / F.lit(share_denominator)).cast("long")
+    else:
+        aggs.append(F.lit(None).alias("__bound"))
+    sizes = (
+        df.groupBy(*keys)
+        .agg(*aggs)
+        .withColumn("__take", F.ceil(F.col("__m") / F.lit(share_denominator)).cast("long"))
+        .cache()
     )
+    key_count = sizes.count()
     if prune_col is None:
-        candidates = join_on_keys(df, sizes.select(*keys, "__take"), keys)
+        checked = sizes.withColumn("__kept", F.col("__m"))
     else:
         reached = (
-            join_on_keys(df.select(*keys, prune_col), sizes.select(*keys, "__bound"), keys)
+            join_on_keys(df.select(*keys, prune_col), sizes.select(*keys, "__bound"), keys, right_rows=key_count)
             .where(F.col(prune_col) >= F.col("__bound"))
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("__reached"))
         )
-        checked = join_on_keys(sizes, reached, keys, "left").select(
+        enough = F.coalesce(F.col("__reached"), F.lit(0)) >= F.col("__take")
+        checked = join_on_keys(sizes, reached, keys, "left", right_rows=key_count).select(
             *keys,
             "__take",
-            F.when(F.coalesce(F.col("__reached"), F.lit(0)) >= F.col("__take"), F.col("__bound")).alias(
-                "__bound"
-            ),
+            F.when(enough, F.col("__bound")).alias("__bound"),
+            F.when(enough, F.col("__reached")).otherwise(F.col("__m")).alias("__kept"),
         )
-        candidates = join_on_keys(df, checked, keys).where(
-            F.col("__bound").isNull() | (F.col(prune_col) >= F.col("__bound"))
-        ).drop("__bound")
-    ranked = add_positions(candidates, keys, order_by, position_col, window_row_limit=window_row_limit)
+    checked = checked.select(*keys, "__take", "__bound", "__kept").cache()
+    largest = checked.agg(F.max("__kept")).first()[0] or 0
+    candidates = join_on_keys(df, checked.drop("__kept"), keys, right_rows=key_count)
+    if prune_col is not None:
+        candidates = candidates.where(F.col("__bound").isNull() | (F.col(prune_col) >= F.col("__bound")))
+    candidates = candidates.drop("__bound")
+    ranked = add_positions(
+        candidates, keys, order_by, position_col, window_row_limit=window_row_limit, largest_partition=largest
+    )
     return ranked.where(F.col(position_col) <= F.col("__take")).drop("__take")

@@ -30,6 +30,7 @@ from flowrisk.plans.common import (
     tail_account_days,
     two_group_split,
 )
+from flowrisk.session import materialize
 from flowrisk.sources.tables import ACCOUNT_DAY_COLUMNS, read_daily_sender_stats, read_payments
 
 # Development runs look at the first million loaded payments.
@@ -75,8 +76,14 @@ def amount_comparison(payments: DataFrame) -> DataFrame:
     )
 
 
-def frequency_comparison(account_days: DataFrame) -> DataFrame:
-    """Two rows: ``high_frequency`` and ``other`` account-days with counts and label rate."""
+def frequency_comparison(account_days: DataFrame, derived: bool = False) -> DataFrame:
+    """Two rows: ``high_frequency`` and ``other`` account-days with counts and label rate.
+
+    ``derived`` marks account-days computed from payments in this plan; they
+    are stored once so the ranking passes do not aggregate payments again.
+    """
+    if derived:
+        account_days = materialize(account_days)
     return two_group_split(
         account_days,
         busiest_account_days(account_days),
@@ -109,12 +116,14 @@ def high_frequency_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_sensitivity(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The high-frequency comparison over the stored summary plus the tail's account-days."""
     stored = read_daily_sender_stats(spark, data_dir)
-    return frequency_comparison(extended_account_days(stored, read_payments(spark, data_dir), cutoff))
+    return frequency_comparison(
+        extended_account_days(stored, read_payments(spark, data_dir), cutoff), derived=True
+    )
 
 
 def high_frequency_risk_detail(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The high-frequency comparison straight from main-period payments, no stored summary."""
-    return frequency_comparison(main_period_account_days(read_payments(spark, data_dir), cutoff))
+    return frequency_comparison(main_period_account_days(read_payments(spark, data_dir), cutoff), derived=True)
 
 
 def all_account_day_stats(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -125,7 +134,7 @@ def all_account_day_stats(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUT
 
 def high_frequency_account_days(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The main-period account-days that form each day's busiest 1%, with their rank."""
-    days = main_period_account_days(read_payments(spark, data_dir), cutoff)
+    days = materialize(main_period_account_days(read_payments(spark, data_dir), cutoff))
     return busiest_account_days(days).select(*ACCOUNT_DAY_COLUMNS, F.col("rank_in_day").cast("int"))
 
 

@@ -28,6 +28,7 @@ from flowrisk.plans.common import (
     timed_account_days,
 )
 from flowrisk.plans.risk import busiest_account_days, large_payments
+from flowrisk.session import materialize
 from flowrisk.sources.tables import ACCOUNT_DAY_COLUMNS, read_daily_sender_stats, read_payments
 
 TILES = 100
@@ -71,7 +72,7 @@ def amount_tile_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_tile_curve(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Label rate per daily frequency tile of main-period account-days from payments."""
-    tiled = frequency_tiles(main_period_account_days(read_payments(spark, data_dir), cutoff))
+    tiled = frequency_tiles(materialize(main_period_account_days(read_payments(spark, data_dir), cutoff)))
     return (
         tiled.groupBy("frequency_group")
         .agg(
@@ -151,7 +152,7 @@ def per_key_split(
 
 def high_frequency_risk_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-frequency comparison per calendar day, main period and tail, from payments."""
-    days = timed_account_days(read_payments(spark, data_dir))
+    days = materialize(timed_account_days(read_payments(spark, data_dir)))
     return per_key_split(
         days,
         busiest_account_days(days),

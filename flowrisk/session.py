@@ -36,3 +36,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path below the checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and continue from the stored copy.
+
+    Used where a derived table (for example account-days aggregated from
+    payments) feeds several passes: the aggregation then runs once, and a lost
+    executor re-reads the stored copy instead of recomputing its lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
