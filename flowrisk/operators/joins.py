@@ -40,7 +40,14 @@ def join_on_keys(
         *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
         *[c for c in right.columns if c not in keys],
     )
-    rows = right.count() if right_rows is None else right_rows
+    if right_rows is None:
+        # Cache while counting so the join reuses the counted rows; drop the cache if too big.
+        right.cache()
+        rows = right.count()
+        if rows > broadcast_limit:
+            right.unpersist()
+    else:
+        rows = right_rows
     if rows <= broadcast_limit:
         renamed = F.broadcast(renamed)
     condition = [left[k].eqNullSafe(renamed[f"__key_{i}"]) for i, k in enumerate(keys)]

@@ -187,3 +187,43 @@ def top_share(
         candidates, keys, order_by, position_col, window_row_limit=window_row_limit, largest_partition=largest
     )
     return ranked.where(F.col(position_col) <= F.col("__take")).drop("__take")
+
+
+def running_before(
+    df: DataFrame,
+    order_by: Sequence[str],
+    value_col: str,
+    out_col: str,
+    how: str = "sum",
+    *,
+    window_row_limit: int = WINDOW_ROW_LIMIT,
+) -> DataFrame:
+    """Add ``out_col``: the sum or max of ``value_col`` over all rows earlier in ``order_by``.
+
+    The first row gets NULL.  A small table uses one window; a large one is
+    range-partitioned by the order, checkpointed, and each task adds the
+    combined value of all earlier tasks to its own running value.
+    """
+    combine = {"sum": F.sum, "max": F.max}[how]
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    if df.count() <= window_row_limit:
+        earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, combine(value_col).over(earlier))
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    tagged = df.repartitionByRange(parts, *order).withColumn("__task", F.spark_partition_id()).checkpoint(eager=True)
+    per_task = tagged.groupBy("__task").agg(combine(value_col).alias("__task_value"))
+    before_task = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select("__task", combine("__task_value").over(before_task).alias("__prior"))
+    local = Window.partitionBy("__task").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    located = join_on_keys(tagged, offsets, ["__task"], right_rows=parts).withColumn(
+        "__local", combine(value_col).over(local)
+    )
+    if how == "sum":
+        value = F.when(
+            F.col("__prior").isNull() & F.col("__local").isNull(), F.lit(None)
+        ).otherwise(F.coalesce(F.col("__prior"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0)))
+    else:
+        value = F.greatest(F.col("__prior"), F.col("__local"))
+    return located.withColumn(out_col, value).drop("__task", "__prior", "__local")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flowrisk.operators.ranking import add_positions, add_tiles, tile_number, top_share
+from flowrisk.operators.ranking import add_positions, add_tiles, running_before, tile_number, top_share
 from flowrisk.operators.selection import smallest_rows
 from flowrisk.plans.common import amount_order, frequency_order
 from flowrisk.sources.tables import read_daily_sender_stats, read_payments
@@ -72,3 +72,16 @@ def test_tile_number_expression(spark):
     tiles = [r[0] for r in df.select(tile_number("p", "m")).orderBy("p").collect()]
     assert tiles[:3] == [1, 1, 1] and tiles[3] == 2 and tiles[-1] == 100
     assert max(tiles.count(t) for t in set(tiles)) == 3
+
+
+def test_running_before_split_equals_window(spark):
+    df = spark.range(5000).select(
+        F.format_string("f%05d", (F.col("id") * 7919) % 5000).alias("name"),
+        ((F.col("id") * 104729) % 997).alias("v"),
+    )
+    for how in ("sum", "max"):
+        plain = running_before(df, ["name"], "v", "out", how)
+        split = running_before(df, ["name"], "v", "out", how, window_row_limit=0)
+        assert sorted(plain.collect()) == sorted(split.collect())
+        first = [r for r in split.collect() if r.name == "f00000"][0]
+        assert first.out is None
