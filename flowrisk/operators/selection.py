@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowrisk.operators.ranking import add_positions
 
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 10_000
 
 
 def smallest_rows(df: DataFrame, n: int, col: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrisk.functions.calendar import DEFAULT_CUTOFF, in_main_period, in_tail
+from flowrisk.operators.joins import join_on_keys
 from flowrisk.session import scratch_location
 from flowrisk.sources.tables import PAYMENT_COLUMNS, PAYMENTS_SCHEMA, conform, read_payments
 
@@ -94,6 +95,24 @@ def null_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.explode(rows).alias("r")).select("r.*")
 
 
+def _with_row_hash(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("__hash", F.xxhash64(*VALUE_COLUMNS))
+
+
+def repeated_candidates(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (possible copies, rows certainly without a copy).
+
+    Copies share a 64-bit hash of their value columns, so only rows whose hash
+    occurs more than once can have a copy.  Finding those hashes shuffles one
+    long per task-local hash instead of eleven columns per row.
+    """
+    hashed = _with_row_hash(payments)
+    repeated = hashed.groupBy("__hash").count().where(F.col("count") > 1).select("__hash")
+    candidates = join_on_keys(hashed, repeated, ["__hash"], "left_semi").drop("__hash")
+    singles = join_on_keys(hashed, repeated, ["__hash"], "left_anti").drop("__hash")
+    return candidates, singles
+
+
 def copy_sets(payments: DataFrame) -> DataFrame:
     """Per set of rows equal in all value columns: smallest id, size and largest id."""
     return payments.groupBy(*VALUE_COLUMNS).agg(
@@ -105,16 +124,20 @@ def copy_sets(payments: DataFrame) -> DataFrame:
 
 def rerun_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per set of rerun copies with more than one row."""
-    sets = copy_sets(read_payments(spark, data_dir))
+    candidates, _ = repeated_candidates(read_payments(spark, data_dir))
+    sets = copy_sets(candidates)
     return sets.where(F.col("copies") > 1).select("first_transaction_id", "copies", "last_transaction_id")
 
 
 def deduplicate(payments: DataFrame) -> DataFrame:
-    """Keep the first-loaded row of every set of copies, columns unchanged."""
-    kept = copy_sets(payments).select(
-        F.col("first_transaction_id").alias("transaction_id"), *VALUE_COLUMNS
-    )
-    return conform(kept, PAYMENTS_SCHEMA)
+    """Keep the first-loaded row of every set of copies, columns unchanged.
+
+    Rows whose hash is unique pass straight through; only possible copies
+    are grouped on all value columns.
+    """
+    candidates, singles = repeated_candidates(payments)
+    kept = copy_sets(candidates).select(F.col("first_transaction_id").alias("transaction_id"), *VALUE_COLUMNS)
+    return conform(singles, PAYMENTS_SCHEMA).unionByName(conform(kept, PAYMENTS_SCHEMA))
 
 
 def payments_dedup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
