@@ -185,3 +185,100 @@ def risk_results_export(spark: SparkSession, data_dir: str, output_dir: str | No
         lines = part if lines is None else lines.unionByName(part)
     write_result_lines(spark, lines, folder)
     return read_result_lines(spark, folder)
+
+
+_SCAN_SQL = r"""
+WITH l AS (SELECT DISTINCT file_name, line_no, line FROM result_exports),
+h AS (
+  SELECT file_name,
+         list_transform(string_split(line, ','), lambda x: CASE x WHEN '交易总数' THEN 'transaction_count'
+                                                            WHEN '洗钱交易数' THEN 'laundering_count'
+                                                            WHEN '洗钱率%' THEN 'laundering_rate_pct' ELSE x END) AS names
+  FROM l WHERE line_no = 1
+),
+b AS (SELECT l.file_name, string_split(l.line, ',') AS f, h.names FROM l JOIN h USING (file_name) WHERE l.line_no > 1)
+SELECT file_name,
+       regexp_replace(regexp_replace(file_name, '^.*/', ''), '\.csv$', '') AS analysis,
+       coalesce(f[nullif(list_position(names, 'amount_type'), 0)], f[nullif(list_position(names, 'frequency_type'), 0)])
+         AS group_name,
+       TRY_CAST(f[nullif(list_position(names, 'account_day_count'), 0)] AS BIGINT) AS account_day_count,
+       TRY_CAST(f[nullif(list_position(names, 'transaction_count'), 0)] AS BIGINT) AS transaction_count,
+       TRY_CAST(f[nullif(list_position(names, 'laundering_count'), 0)] AS BIGINT) AS laundering_count,
+       TRY_CAST(f[nullif(list_position(names, 'laundering_rate_pct'), 0)] AS DOUBLE) AS laundering_rate_pct
+FROM b
+"""
+
+RESULT_FILE_SCAN_SQL = _SCAN_SQL
+
+_CHOSEN_SQL = f"""
+WITH s AS ({_SCAN_SQL}),
+c AS (
+  SELECT *, CASE WHEN group_name = 'other' THEN 1
+                 WHEN group_name = CASE WHEN analysis = 'large_transaction_risk' THEN 'large' ELSE 'high_frequency' END
+                 THEN 2 END AS position
+  FROM s
+),
+complete AS (SELECT file_name FROM c GROUP BY 1 HAVING count(*) FILTER (WHERE position = 1) > 0
+                                                   AND count(*) FILTER (WHERE position = 2) > 0)
+SELECT c.* FROM c JOIN complete USING (file_name) WHERE position IS NOT NULL
+"""
+
+SELECT_REPORT_GROUPS_SQL = f"""
+SELECT file_name, position::INTEGER AS position, group_name, transaction_count, laundering_count, laundering_rate_pct
+FROM ({_CHOSEN_SQL}) ORDER BY file_name, position
+"""
+
+
+def _lift_sql(top: str, base: str) -> str:
+    ut, ub = f"round({top} * 10000)::HUGEINT", f"round({base} * 10000)::HUGEINT"
+    return f"CASE WHEN {ub} = 0 OR {ub} IS NULL THEN NULL ELSE ((200 * {ut} + {ub}) // (2 * {ub}))::DOUBLE / 100 END"
+
+
+RISK_LIFT_SQL = f"""
+SELECT file_name, max(laundering_rate_pct) FILTER (WHERE position = 1) AS other_rate_pct,
+       max(laundering_rate_pct) FILTER (WHERE position = 2) AS top_rate_pct,
+       {_lift_sql('max(laundering_rate_pct) FILTER (WHERE position = 2)', 'max(laundering_rate_pct) FILTER (WHERE position = 1)')}
+         AS lift
+FROM ({_CHOSEN_SQL}) GROUP BY 1
+"""
+
+PERIOD_COMPARISON_SQL = f"""
+WITH t AS (
+  SELECT 'main' AS period, frequency_type, laundering_rate_pct FROM ({risk.HIGH_FREQUENCY_RISK_SQL})
+  UNION ALL
+  SELECT 'all', frequency_type, laundering_rate_pct FROM ({risk.TAIL_SENSITIVITY_SQL})
+),
+p AS (
+  SELECT period, max(laundering_rate_pct) FILTER (WHERE frequency_type = 'other') AS o,
+         max(laundering_rate_pct) FILTER (WHERE frequency_type = 'high_frequency') AS h
+  FROM t GROUP BY 1
+)
+SELECT period, o AS other_rate_pct, h AS high_frequency_rate_pct, {_lift_sql('h', 'o')} AS lift
+FROM p ORDER BY period DESC
+"""
+
+RISK_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT 1 AS k, 'large_transaction_risk' AS analysis, CASE amount_type WHEN 'other' THEN 'other' ELSE 'top' END AS g,
+         transaction_count, laundering_count, laundering_rate_pct FROM ({risk.LARGE_TRANSACTION_RISK_SQL})
+  UNION ALL
+  SELECT 2, 'high_frequency_risk', CASE frequency_type WHEN 'other' THEN 'other' ELSE 'top' END,
+         transaction_count, laundering_count, laundering_rate_pct FROM ({risk.HIGH_FREQUENCY_RISK_SQL})
+  UNION ALL
+  SELECT 3, 'tail_sensitivity', CASE frequency_type WHEN 'other' THEN 'other' ELSE 'top' END,
+         transaction_count, laundering_count, laundering_rate_pct FROM ({risk.TAIL_SENSITIVITY_SQL})
+),
+p AS (
+  SELECT k, analysis,
+         max(transaction_count) FILTER (WHERE g = 'other') AS other_count,
+         max(laundering_count) FILTER (WHERE g = 'other') AS other_laundering_count,
+         max(laundering_rate_pct) FILTER (WHERE g = 'other') AS other_rate_pct,
+         max(transaction_count) FILTER (WHERE g = 'top') AS top_count,
+         max(laundering_count) FILTER (WHERE g = 'top') AS top_laundering_count,
+         max(laundering_rate_pct) FILTER (WHERE g = 'top') AS top_rate_pct
+  FROM t GROUP BY 1, 2
+)
+SELECT analysis, other_count, other_laundering_count, other_rate_pct, top_count, top_laundering_count, top_rate_pct,
+       {_lift_sql('top_rate_pct', 'other_rate_pct')} AS lift
+FROM p ORDER BY k
+"""

@@ -7,10 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from flowrisk.functions.rates import rounded_lift
 from flowrisk.plans import report, risk
 from flowrisk.sources.results import scan_result_lines
-from tests.oracle import normalized_rows
+from tests.oracle import assert_matches_sql, normalized_rows
 
 # Made-up result files for the test: one localized, one missing its top group.
 LINES = [
@@ -84,3 +86,11 @@ def test_export_round_trip(spark, sf001):
         text = fh.read().splitlines()
     assert text[0] == "amount_type,transaction_count,laundering_count,laundering_rate_pct"
     assert text[1].startswith("large,") and text[2].startswith("other,")
+
+
+@pytest.mark.parametrize(
+    "name", ["result_file_scan", "select_report_groups", "risk_lift", "period_comparison", "risk_summary"]
+)
+def test_matches_sql(spark, sf001, name):
+    sql = getattr(report, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(report, name)(spark, sf001), sql, sf001)
