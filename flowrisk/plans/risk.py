@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrisk.functions.calendar import DEFAULT_CUTOFF
+from flowrisk.operators.aggregates import account_day_stats as aggregate_account_days
 from flowrisk.operators.ranking import top_share
 from flowrisk.operators.selection import smallest_rows
 from flowrisk.plans.common import (
@@ -126,6 +127,11 @@ def high_frequency_risk_detail(spark: SparkSession, data_dir: str, cutoff=DEFAUL
     return frequency_comparison(main_period_account_days(read_payments(spark, data_dir), cutoff), derived=True)
 
 
+def account_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and labelled payments per day and sender over all dates (NULL time: NULL date)."""
+    return aggregate_account_days(read_payments(spark, data_dir))
+
+
 def all_account_day_stats(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The stored summary with the tail's account-days appended, every row kept."""
     stored = read_daily_sender_stats(spark, data_dir)
@@ -203,6 +209,12 @@ SELECT CASE WHEN pos <= (m + 99) // 100 THEN 'large' ELSE 'other' END AS amount_
 FROM ranked GROUP BY 1 ORDER BY 1
 """
 
+ACCOUNT_DAY_STATS_SQL = """
+SELECT CAST(transaction_time AS DATE) AS transaction_date, from_bank, from_account,
+       count(*)::BIGINT AS daily_transaction_count, sum(is_laundering)::BIGINT AS daily_laundering_count
+FROM payments GROUP BY 1, 2, 3
+"""
+
 ALL_ACCOUNT_DAY_STATS_SQL = (
     "SELECT transaction_date, from_bank, from_account, daily_transaction_count, daily_laundering_count "
     f"FROM daily_sender_stats UNION ALL {_tail_days_sql()}"

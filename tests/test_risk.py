@@ -12,6 +12,7 @@ CASES = [
     (risk.tail_sensitivity, risk.TAIL_SENSITIVITY_SQL),
     (risk.high_frequency_risk_detail, risk.HIGH_FREQUENCY_RISK_DETAIL_SQL),
     (risk.large_transaction_risk, risk.LARGE_TRANSACTION_RISK_SQL),
+    (risk.account_day_stats, risk.ACCOUNT_DAY_STATS_SQL),
     (risk.all_account_day_stats, risk.ALL_ACCOUNT_DAY_STATS_SQL),
     (risk.high_frequency_account_days, risk.HIGH_FREQUENCY_ACCOUNT_DAYS_SQL),
     (risk.large_transactions, risk.LARGE_TRANSACTIONS_SQL),
