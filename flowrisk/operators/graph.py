@@ -61,6 +61,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(neighbours.unionByName(centres))
 
 
+def _same_edges(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal, with one full outer join."""
+    mark_l = left.withColumn("__l", F.lit(True))
+    mark_r = right.withColumn("__r", F.lit(True))
+    joined = mark_l.join(mark_r, ["a", "b"], "full_outer")
+    return joined.where(F.col("__l").isNull() | F.col("__r").isNull()).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node: component is the smallest node key it connects to.
 
@@ -69,7 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     current = materialize(_canonical(edges))
     for _ in range(MAX_ROUNDS):
         following = materialize(_small_star(_large_star(current)))
-        unchanged = following.subtract(current).isEmpty() and current.subtract(following).isEmpty()
+        unchanged = _same_edges(current, following)
         current = following
         if unchanged:
             break
