@@ -17,20 +17,29 @@ from flowrisk.functions.rates import percent
 from flowrisk.sources.tables import ACCOUNT_DAY_COLUMNS, SENDER
 
 
-def account_day_stats(payments: DataFrame) -> DataFrame:
-    """Payments and labelled payments per calendar day and sender (exact text keys).
+def collated(column: str, collation: str | None) -> Column:
+    """The column compared under ``collation`` (for example UNICODE_CI_AI), or as exact text."""
+    return F.col(column) if collation is None else F.collate(F.col(column), collation)
 
+
+def account_day_stats(payments: DataFrame, collation: str | None = None) -> DataFrame:
+    """Payments and labelled payments per calendar day and sender.
+
+    Sender text is compared exactly unless ``collation`` is given; then
+    spellings equal under it form one sender, shown by its smallest spelling.
     Rows with a NULL time form groups with a NULL date; callers filter first
     when only timed rows count.
     """
-    return (
-        payments.groupBy(calendar_date("transaction_time").alias("transaction_date"), *SENDER)
-        .agg(
-            F.count(F.lit(1)).alias("daily_transaction_count"),
-            F.sum(F.col("is_laundering").cast("long")).cast("long").alias("daily_laundering_count"),
-        )
-        .select(*ACCOUNT_DAY_COLUMNS)
-    )
+    day = calendar_date("transaction_time").alias("transaction_date")
+    counts = [
+        F.count(F.lit(1)).alias("daily_transaction_count"),
+        F.sum(F.col("is_laundering").cast("long")).cast("long").alias("daily_laundering_count"),
+    ]
+    if collation is None:
+        return payments.groupBy(day, *SENDER).agg(*counts).select(*ACCOUNT_DAY_COLUMNS)
+    keys = [collated(c, collation).alias(f"__{c}") for c in SENDER]
+    grouped = payments.groupBy(day, *keys).agg(*[F.min(c).alias(c) for c in SENDER], *counts)
+    return grouped.select(*ACCOUNT_DAY_COLUMNS)
 
 
 def label_rate(df: DataFrame, group_by: Sequence[str | Column]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flowrisk.functions.calendar import DEFAULT_CUTOFF
 from flowrisk.functions.rates import percent
+from flowrisk.operators.aggregates import collated
 from flowrisk.operators.joins import join_on_keys
 from flowrisk.operators.ranking import add_tiles
 from flowrisk.plans.common import (
@@ -35,12 +36,25 @@ TILES = 100
 _AMOUNT_COLUMNS = ["transaction_id", "payment_currency", "amount_paid", "is_laundering"]
 
 
-def amount_tiles(payments: DataFrame) -> DataFrame:
-    return add_tiles(payments, ["payment_currency"], amount_order(), "amount_group", TILES)
-
-
-def frequency_tiles(account_days: DataFrame) -> DataFrame:
-    return add_tiles(account_days, ["transaction_date"], frequency_order(), "frequency_group", TILES)
+def amount_tiles(payments: DataFrame, collation: str | None = None) -> DataFrame:
+    """Amount tiles per currency; with ``collation``, spellings equal under it share tiles."""
+    if collation is None:
+        return add_tiles(payments, ["payment_currency"], amount_order(), "amount_group", TILES)
+    keyed = payments.withColumn("__currency", collated("payment_currency", collation))
+    return add_tiles(keyed, ["__currency"], amount_order(), "amount_group", TILES).drop("__currency")
+
+
+def frequency_tiles(account_days: DataFrame, collation: str | None = None) -> DataFrame:
+    """Frequency tiles per day; with ``collation``, sender ties are ordered under it."""
+    order = frequency_order()
+    if collation is not None:
+        order = [
+            order[0],
+            collated("from_bank", collation).asc_nulls_first(),
+            collated("from_account", collation).asc_nulls_first(),
+            *order[1:],
+        ]
+    return add_tiles(account_days, ["transaction_date"], order, "frequency_group", TILES)
 
 
 def amount_tile(spark: SparkSession, data_dir: str) -> DataFrame:
