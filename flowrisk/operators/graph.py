@@ -6,9 +6,10 @@ account), so the smallest key of a component is its smallest member.
 
 ``connected_components`` alternates the large-star and small-star steps of
 Kiveris et al. (2014), "Connected Components in MapReduce and Beyond": each
-step is a grouping by node plus a join, a hub account's edges are spread by
-the shuffle, and the number of rounds grows with log^2 of the component
-size, not with its diameter.  Every round is checkpointed to cut lineage.
+step is a grouping by node plus a join, a hub account's edges are joined
+against a broadcast of its own row (``join_on_keys`` splits hot keys), and the
+number of rounds grows with log^2 of the component size, not with its
+diameter.  Every round is checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowrisk.operators.joins import join_on_keys
 from flowrisk.session import materialize
 
 # Separates bank from account in a node key; it sorts below every other character.
@@ -49,14 +51,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
     lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(lowest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = join_on_keys(both.where(F.col("v") > F.col("u")), lowest, ["u"]).select(
+        F.col("v").alias("a"), F.col("m").alias("b")
+    )
     return _canonical(out)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges).where(F.col("v") < F.col("u"))
     lowest = both.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = both.join(lowest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    neighbours = join_on_keys(both, lowest, ["u"]).select(F.col("v").alias("a"), F.col("m").alias("b"))
     centres = lowest.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _canonical(neighbours.unionByName(centres))
 
@@ -95,7 +99,7 @@ def reach_downstream(seeds: DataFrame, edges: DataFrame, max_hops: int) -> DataF
     reached = materialize(seeds.select("node").distinct().withColumn("hops", F.lit(1)))
     frontier = reached.select("node")
     for hop in range(2, max_hops + 1):
-        step = edges.join(frontier.withColumnRenamed("node", "src"), "src", "left_semi").select(
+        step = join_on_keys(edges, frontier.withColumnRenamed("node", "src"), ["src"], "left_semi").select(
             F.col("dst").alias("node")
         ).distinct()
         fresh = materialize(step.join(reached.select("node"), "node", "left_anti"))

@@ -85,3 +85,23 @@ def test_running_before_split_equals_window(spark):
         assert sorted(plain.collect()) == sorted(split.collect())
         first = [r for r in split.collect() if r.name == "f00000"][0]
         assert first.out is None
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from flowrisk.operators.joins import join_on_keys
+
+    # One key holds most left rows; the right side is too large to broadcast whole.
+    left = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(None)).otherwise((F.col("id") % 997).cast("string")).alias("k"),
+        F.col("id").alias("v"),
+    )
+    right = spark.range(3000).select(
+        F.when(F.col("id") == 0, F.lit(None)).otherwise(F.col("id").cast("string")).alias("k"),
+        (F.col("id") * 2).alias("w"),
+    )
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        split = join_on_keys(left, right, ["k"], how, broadcast_limit=10, hot_row_floor=1000)
+        plain = join_on_keys(left, right, ["k"], how, broadcast_limit=10, split_hot_keys=False)
+        assert normalized_rows(split.collect()) == normalized_rows(plain.collect())
+    plan = join_on_keys(left, right, ["k"], "inner", broadcast_limit=10, hot_row_floor=1000)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
