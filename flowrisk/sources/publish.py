@@ -3,6 +3,9 @@
 Spark writes into a fresh staging folder next to the target; the staging
 folder is then renamed into place (one directory rename).  An append is a new
 sub-folder renamed into the table folder, so a failed job adds nothing.
+A version being replaced is moved, never deleted, into a ``_replaced`` folder
+beside it; Spark's readers skip folders whose names start with ``_``, and
+removing old versions is left to whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -24,24 +27,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def move_aside(spark: SparkSession, path: str):
+    """Move an existing ``path`` into ``_replaced`` beside it; return where it went (or None)."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    keep = jvm.org.apache.hadoop.fs.Path(p.getParent(), "_replaced")
+    fs.mkdirs(keep)
+    moved = jvm.org.apache.hadoop.fs.Path(keep, f"{p.getName()}-{uuid.uuid4().hex}")
+    if not fs.rename(p, moved):
+        raise OSError(f"could not move {path} aside")
+    return moved
+
+
 def replace_directory(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Run ``write(staging_path)``, then swap the staging folder in for ``target``."""
     target = target.rstrip("/")
-    staging = f"{target}._staging-{uuid.uuid4().hex}"
-    write(staging)
     fs, tgt, jvm = _fs(spark, target)
+    staging = str(jvm.org.apache.hadoop.fs.Path(tgt.getParent(), f"_staging-{tgt.getName()}-{uuid.uuid4().hex}"))
+    write(staging)
     stg = jvm.org.apache.hadoop.fs.Path(staging)
-    retired = None
-    if fs.exists(tgt):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{target}._retired-{uuid.uuid4().hex}")
-        if not fs.rename(tgt, retired):
-            raise OSError(f"could not move {target} aside")
+    previous = move_aside(spark, target)
     if not fs.rename(stg, tgt):
-        if retired is not None:
-            fs.rename(retired, tgt)
+        if previous is not None:
+            fs.rename(previous, tgt)
         raise OSError(f"could not publish {target}")
-    if retired is not None:
-        fs.delete(retired, True)
 
 
 def append_directory(spark: SparkSession, table: str, name: str, write: Callable[[str], None]) -> str:
