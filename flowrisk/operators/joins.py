@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowrisk.session import shuffle_partitions
+
 # A side with at most this many rows is shipped to every task instead of shuffling both sides.
 BROADCAST_ROW_LIMIT = 200_000
 # A key is hot when it holds more left rows than this, or more than one task's share.
@@ -84,7 +86,7 @@ def join_on_keys(
     if not split_hot_keys or how not in SPLITTABLE:
         return _plain(left, right, keys, how, broadcast=False)
     spark = left.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     per_key = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     total = per_key.agg(F.sum("__n")).first()[0] or 0
     hot = per_key.where(F.col("__n") > max(hot_row_floor, total // max(tasks, 1))).select(*keys).cache()

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowrisk.operators.joins import join_on_keys
-from flowrisk.session import checkpoint_dir
+from flowrisk.session import checkpoint_dir, shuffle_partitions
 
 # Partitions up to this many rows are ranked with an ordinary window.
 WINDOW_ROW_LIMIT = 2_000_000
@@ -68,7 +68,7 @@ def _positions_by_range_sort(
     df: DataFrame, keys: list[str], order_by: list[Column], position_col: str
 ) -> DataFrame:
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(spark)
     sort_keys = _sort_keys(keys, order_by)
     tagged = (
         df.repartitionByRange(parts, *sort_keys)
@@ -210,7 +210,7 @@ def running_before(
         earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out_col, combine(value_col).over(earlier))
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(spark)
     checkpoint_dir(spark)
     tagged = df.repartitionByRange(parts, *order).withColumn("__task", F.spark_partition_id()).checkpoint(eager=True)
     per_task = tagged.groupBy("__task").agg(combine(value_col).alias("__task_value"))
