@@ -1,6 +1,8 @@
 """Joins on keys that may be NULL, broadcasting only what is proven small.
 
-``join_on_keys`` counts the right side first.  A right side within the
+``join_on_keys`` counts the right side first (a side too big to broadcast is
+then stored once in the checkpoint folder, so the join does not compute it
+again).  A right side within the
 broadcast limit is shipped to every task.  Otherwise the left side's rows are
 counted per key: keys holding more than one task's share of the left rows are
 "hot", and there can be at most a few of them per task, so their right rows
@@ -16,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowrisk.session import shuffle_partitions
+from flowrisk.session import materialize, shuffle_partitions
 
 # A side with at most this many rows is shipped to every task instead of shuffling both sides.
 BROADCAST_ROW_LIMIT = 200_000
@@ -78,7 +80,10 @@ def join_on_keys(
         right.cache()
         rows = right.count()
         if rows > broadcast_limit:
+            # Too big to broadcast: keep one stored copy instead of recomputing it for the join.
+            stored = materialize(right)
             right.unpersist()
+            right = stored
     else:
         rows = right_rows
     if rows <= broadcast_limit:
