@@ -183,7 +183,7 @@ def risk_results_export(spark: SparkSession, data_dir: str, output_dir: str | No
     for stem, query in EXPORTS:
         part = _csv_lines(query(spark, data_dir), f"{stem}.csv")
         lines = part if lines is None else lines.unionByName(part)
-    write_result_lines(spark, lines, folder)
+    write_result_lines(spark, lines, folder, [f"{stem}.csv" for stem, _ in EXPORTS])
     return read_result_lines(spark, folder)
 
 
