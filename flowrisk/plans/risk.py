@@ -117,9 +117,9 @@ def high_frequency_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_sensitivity(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The high-frequency comparison over the stored summary plus the tail's account-days."""
     stored = read_daily_sender_stats(spark, data_dir)
-    return frequency_comparison(
-        extended_account_days(stored, read_payments(spark, data_dir), cutoff), derived=True
-    )
+    # Only the tail is computed here; it is stored once, while the stored summary is simply rescanned.
+    tail = materialize(tail_account_days(read_payments(spark, data_dir), cutoff))
+    return frequency_comparison(stored.select(*ACCOUNT_DAY_COLUMNS).unionByName(tail))
 
 
 def high_frequency_risk_detail(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
