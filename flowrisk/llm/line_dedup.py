@@ -22,19 +22,24 @@ from flowrisk.llm.common import document_key, store
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with text: their place ``at`` in the document, their number ``line`` without blank lines, a hash, words."""
+    """Lines with text: their place ``at`` in the document, their number ``line`` without blank lines, a hash, words.
+
+    Words are what single spaces separate.
+    """
     lines = F.expr(
-        r"""filter(transform(split(text, '\n'), (x, i) -> struct(i as at, regexp_replace(x, '^\\s+|\\s+$', '') as line)),
-                   x -> x.line != '')"""
+        r"""filter(transform(split(text, '\n'), (x, i) -> struct(i as at, trim(both ' \t\r' from x) as line)), x -> x.line != '')"""
     )
-    return docs.select("doc_id", document_key().alias("doc_key"), F.posexplode(lines).alias("line", "x")).select(
+    # The key and the list are made before the list is opened, so once for each document.
+    docs = docs.select("doc_id", document_key().alias("doc_key"), lines.alias("lines"))
+    spaces = F.octet_length("x.line") - F.octet_length(F.replace("x.line", F.lit(" "), F.lit("")))
+    return docs.select("doc_id", "doc_key", F.posexplode("lines").alias("line", "x")).select(
         "doc_id",
         "doc_key",
         "line",
         F.col("x.at").alias("at"),
         F.xxhash64("x.line").alias("hash"),
         F.crc32("x.line").alias("check"),
-        F.size(F.split("x.line", r"\s+")).cast("long").alias("words"),
+        (spaces + 1).cast("long").alias("words"),
     )
 
 
@@ -46,8 +51,10 @@ def _positions(docs: DataFrame, min_words: int) -> DataFrame:
     lengths in lines of the shortest runs of ``min_words`` words from and up to
     the line, null where there are too few words.
     """
-    lines = _lines(docs)
+    lines = store(_lines(docs), "lines")
+    # Stored on its own, so that the join can split the rows of a very common line over tasks.
     repeated = lines.groupBy("hash", "check").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = store(repeated, "repeated-hashes")
     document = ["doc_id", "doc_key"]
     # A repeated row of the input is the same document, so its lines count once.
     lines = lines.join(repeated, ["hash", "check"]).repartitionByRange(*document)

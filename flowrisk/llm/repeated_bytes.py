@@ -8,8 +8,11 @@ string can only repeat where its phrase's trigger repeats.
 
 Phrases that occur more than once as a whole are repeated throughout, which
 settles nearly all copied text with one hash for some hundred bytes.  Phrases
-with a common trigger but different text are the edges of copies.  Only there
-the strings are compared one by one, each through its hash.
+with a common trigger but different text are the edges of copies.  They are
+cut into blocks of a few strings, placed the same way around the trigger, and
+judged again: a block may repeat as a whole, or not at all if even the bytes
+that all its strings share occur once.  Only the strings of the few blocks left
+are compared one by one.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowrisk.llm.common import document_key, store
@@ -29,6 +32,7 @@ from flowrisk.llm.common import document_key, store
 GRAM = 32  # bytes under the rolling hash, a power of two
 PLACE_BITS = 20
 SEGMENT = 1 << PLACE_BITS  # string starts handled at a time
+BLOCK = 8  # strings in a block
 BYTE_VALUES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
 
 
@@ -51,8 +55,12 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[: len(out) - width + size], out[width - size :]) if size < width else out
 
 
-def phrases(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """(start, starts, trigger, hash): the phrase covers ``starts`` strings from ``start`` on, all with one trigger."""
+def phrases(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(start, starts, ahead, trigger, hash) of each phrase.
+
+    It covers ``starts`` strings from ``start`` on; their trigger stands
+    ``ahead`` bytes after the start.
+    """
     for at in range(0, len(text) - length + 1, SEGMENT):
         part = text[at : at + SEGMENT + length - 1]
         hashes = _rolling(np.frombuffer(part, np.uint8))
@@ -62,11 +70,12 @@ def phrases(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
         packed = (hashes >> np.uint64(PLACE_BITS + 1) << np.uint64(PLACE_BITS + 1)) | places
         chosen = _smallest(packed, width) & np.uint64(2 * SEGMENT - 1)
         begins = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-        triggers = hashes[chosen[begins]].view(np.int64).tolist()
+        places = chosen[begins]
+        triggers = hashes[places].view(np.int64).tolist()
         begins = [*begins.tolist(), len(chosen)]
-        for begin, end, trigger in zip(begins, begins[1:], triggers):
+        for begin, end, place, trigger in zip(begins, begins[1:], places.tolist(), triggers):
             value = xxhash.xxh3_64_intdigest(part[begin : end + length - 1])
-            yield at + begin, end - begin, trigger, value - (1 << 63)
+            yield at + begin, end - begin, place - begin, trigger, value - (1 << 63)
 
 
 def _parse(docs: DataFrame, length: int) -> DataFrame:
@@ -77,33 +86,71 @@ def _parse(docs: DataFrame, length: int) -> DataFrame:
                 found = list(phrases(text.as_buffer().to_pybytes(), length)) if len(text.as_buffer()) >= length else []
                 rows += found
                 keys += [key] * len(found)
-            columns = np.array(rows, np.int64).reshape(-1, 4).T
+            columns = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), *map(pa.array, columns)], names)
 
-    names = ["doc_key", "start", "starts", "trigger", "hash"]
+    names = ["doc_key", "start", "starts", "ahead", "trigger", "hash"]
     narrow = docs.where("text is not null").select("doc_key", F.col("text").cast("binary").alias("text"))
-    return narrow.mapInArrow(run, "doc_key binary, start bigint, starts bigint, trigger bigint, hash bigint")
+    return narrow.mapInArrow(run, "doc_key binary, start bigint, starts bigint, ahead bigint, trigger bigint, hash bigint")
+
+
+def _judged(pieces: DataFrame, common: str, whole: str) -> tuple[DataFrame, DataFrame]:
+    """Tell pieces that repeat as a whole from those to look into.
+
+    ``whole`` is a hash of a piece's bytes, ``common`` one of what every repeat
+    of any string in it must share.  Returns the values of ``whole`` that occur
+    more than once, and (piece, single) for one piece of each value whose
+    ``common`` has other values too; ``single`` if it is the only one.
+    """
+    kinds = pieces.groupBy(common, whole).agg(F.count("*").alias("n"), F.min("piece").alias("piece"))
+    kinds = store(kinds, "piece-kinds")
+    mixed = kinds.groupBy(common).agg(F.count("*").alias("kinds")).where("kinds > 1").select(common)
+    open_pieces = kinds.join(mixed, common).select("piece", (F.col("n") == 1).alias("single"))
+    return kinds.where("n > 1").select(common, whole), open_pieces
+
+
+def _edge_texts(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """``edges`` (doc_key, piece, start, starts, ahead, single) with ``bytes``, the text of each."""
+    by_document = edges.groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "starts", "ahead", "single")).alias("edges"))
+    texts = docs.select("doc_key", F.col("text").cast("binary").alias("text")).join(by_document, "doc_key")
+    part = F.expr(
+        f"""transform(edges, e -> struct(e.piece as piece, e.start as start, e.starts as starts, e.ahead as ahead, e.single as single,
+            substring(text, cast(e.start + 1 as int), cast(e.starts + {length - 1} as int)) as bytes))"""
+    )
+    return texts.select("doc_key", F.inline(part))
+
 
+def _blocks(edges: DataFrame, length: int) -> DataFrame:
+    """(phrase, block, first, count, core, hash): the blocks of each edge phrase.
 
-def _edge_strings(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """(hash, phrase, offset) for each string of the phrases in ``edges`` (doc_key, phrase, start, starts)."""
+    A block's strings begin at ``first`` in the phrase; ``core`` is the hash of
+    the bytes that all strings of a full block share, ``hash`` that of all bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, rows in zip(batch["text"], batch["edges"].to_pylist()):
-                text = text.as_buffer().to_pybytes()
-                for at in range(0, len(rows), 1000):
-                    part = rows[at : at + 1000]
-                    sizes = [row["starts"] for row in part]
-                    offsets = np.concatenate([np.arange(size) for size in sizes])
-                    places = np.repeat([row["start"] for row in part], sizes) + offsets
-                    hashes = [xxhash.xxh3_64_intdigest(text[i : i + length]) for i in places.tolist()]
-                    columns = np.array(hashes, np.uint64).view(np.int64), np.repeat([row["phrase"] for row in part], sizes), offsets
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "phrase", "offset"])
-
-    by_document = edges.groupBy("doc_key").agg(F.collect_list(F.struct("phrase", "start", "starts")).alias("edges"))
-    texts = docs.select("doc_key", F.col("text").cast("binary").alias("text")).join(by_document, "doc_key").drop("doc_key")
-    return texts.mapInArrow(run, "hash bigint, phrase bigint, offset bigint")
+            rows = []
+            for piece, ahead, starts, text in zip(*(batch[c].to_pylist() for c in ("piece", "ahead", "starts", "bytes"))):
+                for block in range((ahead - starts + 1) // BLOCK, ahead // BLOCK + 1):
+                    # Strings of this block begin from BLOCK * (block + 1) - 1 to BLOCK * block bytes before the trigger.
+                    nearest, farthest = ahead - BLOCK * block, ahead - BLOCK * (block + 1) + 1
+                    first, last = max(0, farthest), min(starts - 1, nearest)
+                    core = text[nearest : farthest + length]
+                    hashes = (xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (core, text[first : last + length]))
+                    rows.append((piece, block, first, last - first + 1, *hashes))
+            columns = np.array(rows, np.int64).reshape(-1, 6).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "block", "first", "count", "core", "hash"])
+
+    columns = "phrase bigint, block bigint, first bigint, count bigint, core bigint, hash bigint"
+    return edges.select("piece", "ahead", "starts", "bytes").mapInArrow(run, columns)
+
+
+def _strings(blocks: DataFrame, length: int) -> DataFrame:
+    """(phrase, offset, single, hash) for each string of ``blocks`` (phrase, first, count, single, bytes of the phrase)."""
+    offsets = F.explode(F.expr("sequence(first, first + count - 1)")).alias("offset")
+    strings = blocks.select("phrase", "single", "bytes", offsets)
+    text = F.substring("bytes", F.col("offset").cast("int") + 1, F.lit(length))
+    return strings.select("phrase", "offset", "single", F.xxhash64(text).alias("hash"))
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
@@ -111,27 +158,27 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     ``docs`` has doc_key and text, each document once.
     """
-    parsed = store(_parse(docs, length), "phrases")
-    parsed = parsed.withColumn("phrase", F.monotonically_increasing_id())
-    kinds = parsed.groupBy("trigger", "hash").agg(F.count("*").alias("copies"), F.min("phrase").alias("phrase"))
-    kinds = store(kinds, "phrase-kinds")
-    mixed = kinds.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1").select("trigger")
-    # One phrase of each kind is enough to compare the edges with.
-    edges = kinds.join(mixed, "trigger").select("phrase", "copies")
-    edges = store(parsed.join(edges, "phrase").select("doc_key", "phrase", "start", "starts", "copies"), "phrase-edges")
-    strings = store(_edge_strings(docs, edges, length), "edge-strings")
+    parsed = store(_parse(docs, length), "phrases").withColumn("piece", F.monotonically_increasing_id())
+    whole, edges = _judged(parsed, "trigger", "hash")
+    span = lambda first, last: F.struct(first.alias("first"), last.alias("last")).alias("span")
+    wholly = parsed.join(whole, ["trigger", "hash"]).select("doc_key", span(F.col("start"), F.col("start") + F.col("starts") - 1))
+
+    # One phrase of each kind is enough to compare with; only those that are the single one of their kind are still open.
+    edges = parsed.join(edges, "piece").select("doc_key", "piece", "start", "starts", "ahead", "single")
+    edges = store(_edge_texts(docs, edges, length), "edge-phrases")
+    blocks = store(_blocks(edges, length), "edge-blocks").withColumn("piece", F.monotonically_increasing_id())
+    whole, open_blocks = _judged(blocks, "core", "hash")
+    phrases_of = edges.select(F.col("piece").alias("phrase"), "bytes")
+    repeated = blocks.join(whole, ["core", "hash"]).select("phrase", "first", (F.col("first") + F.col("count") - 1).alias("last"))
+
+    strings = blocks.join(open_blocks, "piece").select("phrase", "first", "count", "single").join(phrases_of, "phrase")
+    strings = store(_strings(strings, length), "edge-strings")
     again = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    partly = edges.where("copies = 1").join(strings.join(again, "hash").select("phrase", "offset"), "phrase")
-    # Neighbouring offsets of a phrase differ from their rank by the same number.
-    rank = F.row_number().over(Window.partitionBy("phrase", "doc_key", "start").orderBy("offset"))
-    partly = partly.withColumn("run", F.col("offset") - rank).groupBy("phrase", "doc_key", "start", "run")
-    partly = partly.agg(F.min("offset").alias("a"), F.max("offset").alias("b")).select(
-        "doc_key", F.struct((F.col("start") + F.col("a")).alias("first"), (F.col("start") + F.col("b")).alias("last")).alias("span")
-    )
-    whole = kinds.where("copies > 1").select("trigger", "hash")
-    wholly = parsed.join(whole, ["trigger", "hash"]).select(
-        "doc_key", F.struct(F.col("start").alias("first"), (F.col("start") + F.col("starts") - 1).alias("last")).alias("span")
-    )
+    found = strings.where("single").join(again, "hash").select("phrase", F.col("offset").alias("first"), F.col("offset").alias("last"))
+
+    places = edges.where("single").select(F.col("piece").alias("phrase"), "doc_key", "start")
+    partly = places.join(repeated.unionByName(found), "phrase")
+    partly = partly.select("doc_key", span(F.col("start") + F.col("first"), F.col("start") + F.col("last")))
     return wholly.unionByName(partly).groupBy("doc_key").agg(F.collect_list("span").alias("spans"))
 
 

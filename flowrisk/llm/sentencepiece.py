@@ -55,20 +55,22 @@ class Encoder:
         self.units: dict[str, bytes] = {}
         self.fits = lru_cache(maxsize=100_000)(self._fits)
 
-    def remember(self, units: set[str]) -> None:
-        """Encode the units not met before: words with the spaces before them, or the spaces that end a text."""
+    def encode_units(self, units: set[str]) -> dict[str, bytes]:
+        """The ids of units, as 32-bit integers: words with the spaces before them, or the spaces that end a text."""
         new = [u for u in units if u not in self.units]
-        if len(self.units) + len(new) > REMEMBERED:
-            self.units, new = {}, [*units]
         # The model puts a space before each text by itself.
-        for unit, ids in zip(new, self.model.encode([u[1:].replace(SPACE, " ") for u in new], num_threads=1)):
-            self.units[unit] = array("i", ids if unit != SPACE else [self.ids[SPACE]]).tobytes()
+        ids = self.model.encode([u[1:].replace(SPACE, " ") for u in new], num_threads=1)
+        found = {u: array("i", i if u != SPACE else [self.ids[SPACE]]).tobytes() for u, i in zip(new, ids)}
+        if len(self.units) < REMEMBERED:
+            self.units |= found
+            return self.units
+        return found | {u: self.units[u] for u in units if u in self.units}
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as 32-bit integers."""
         split = [UNIT.findall(t) for t in self.model.normalize(texts)] if texts else []
-        self.remember({u for units in split for u in units})
-        return [b"".join(map(self.units.__getitem__, units)) for units in split]
+        known = self.encode_units({u for units in split for u in units})
+        return [b"".join(map(known.__getitem__, units)) for units in split]
 
     def piece_ids(self, piece: str) -> list[int]:
         """A character without a piece of its own is written as its UTF-8 bytes."""
@@ -109,13 +111,13 @@ class Encoder:
         for bit, (at, piece) in enumerate(entries.values()):
             mask = reached.setdefault(at, {}).get(piece, (0, ()))[0]
             reached[at][piece] = (mask | 1 << bit, ())
+        known = self.encode_units({*UNIT.findall(text, cut)})
         at = cut
         while at < len(text):
             unit = UNIT.match(text, at)
             if at > cut and text[at] == SPACE != text[at - 1] and unit.end() < len(text) and reached.get(at):
                 # No piece goes past the start of a word, so a whole word has the same pieces on every path.
-                self.remember({unit[0]})
-                ids = array("i", self.units[unit[0]]).tolist()
+                ids = array("i", known[unit[0]]).tolist()
                 last = self.model.id_to_piece(ids[-1])
                 last = last if last in self.ids else unit[0][-1]
                 mask = 0
@@ -161,6 +163,12 @@ class Encoder:
         return [i for ids in reversed(steps) for i in ids]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: bytes) -> Encoder:
+    """The worker's encoder, kept from one task to the next with the words it has met."""
+    return Encoder(model)
+
+
 def path_states(transfers: list[dict[str, list[str]]]) -> list[tuple[str, str]]:
     """Entry and exit state of each chunk on the one path that reaches the end of the last."""
     possible, allowed = {START}, []
@@ -180,7 +188,7 @@ def _encode_giants(texts: DataFrame, model: bytes, chunk: int) -> DataFrame:
     """(doc_key, ids) for distinct ``texts`` (doc_key, text), one chunk at a time."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = encoder_of(model)
         for batch in batches:
             for key, text in zip(batch["doc_key"], batch["text"]):
                 text = encoder.model.normalize(text.as_py())
@@ -190,7 +198,7 @@ def _encode_giants(texts: DataFrame, model: bytes, chunk: int) -> DataFrame:
                     yield pa.RecordBatch.from_pylist([row], chunk_schema)
 
     def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = encoder_of(model)
         for batch in batches:
             for row in batch.to_pylist():
                 found = encoder.transfer(row["part"], row["cut"])
@@ -203,7 +211,7 @@ def _encode_giants(texts: DataFrame, model: bytes, chunk: int) -> DataFrame:
         return path.assign(doc_key=rows["doc_key"].iloc[0], chunk=range(len(path)))
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = encoder_of(model)
         for batch in batches:
             for row in batch.to_pylist():
                 ids = encoder.trace(row["part"], row["cut"], row["entry"], row["leave"])
@@ -234,7 +242,7 @@ def encode(
     model, keep = read_model(model_path), keep or ["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = encoder_of(model)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 part = batch.slice(at, BATCH)

@@ -9,6 +9,8 @@ on from there, and reports the bytes in between.
 
 from __future__ import annotations
 
+import base64
+import binascii
 import hashlib
 import re
 import zlib
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 RECORD_END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
+MEMBER_PART = 1 << 16
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = (
     "file string, at bigint, bytes bigint, type string, record_id string, target_uri string, refers_to string, "
@@ -87,31 +90,44 @@ def _record(data: bytes, at: int) -> tuple[int, dict, bytes] | None:
     if "application/http" in fields.get("content-type", ""):
         http, _, payload = payload.partition(RECORD_END)
         fields["payload-length"] = _fields(http).get("content-length", str(len(payload)))
-    digest = fields.get("warc-payload-digest", "")
-    if fields.get("warc-type") == "response" and re.fullmatch("sha1:[0-9a-f]{40}", digest):
-        if hashlib.sha1(payload).hexdigest() != digest[5:]:
+    kind, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    if kind == "sha1":
+        # Archives write the digest in base 16 or, more often, in base 32.
+        try:
+            fields["digest"] = digest if len(digest) == 40 else base64.b32decode(digest.upper()).hex()
+        except binascii.Error:
+            return None
+        if fields.get("warc-type") == "response" and hashlib.sha1(payload).hexdigest() != fields["digest"]:
             return None
     return stop + 4, fields, payload
 
 
+def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """Content and end of the gzip member at ``at``; None if it is damaged or cut short."""
+    inflater, parts = zlib.decompressobj(31), []
+    try:
+        while not inflater.eof and at < len(data):
+            parts.append(inflater.decompress(data[at : at + MEMBER_PART]))
+            at = min(at + MEMBER_PART, len(data))
+    except zlib.error:
+        return None
+    return (b"".join(parts), at - len(inflater.unused_data)) if inflater.eof else None
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
     """(start, stop, header fields, payload) of each record, and (start, stop, None, b"") of each gap between."""
     at = gap = 0
     while at < len(data):
         found = []
         if data.startswith(MEMBER, at):
-            member = zlib.decompressobj(31)
-            try:
-                content = member.decompress(data[at:])
-            except zlib.error:
-                content = b""
-            inner = 0
-            while member.eof and (record := _record(content, inner)):
-                inner = record[0]
-                found.append(record[1:])
-            stop = len(data) - len(member.unused_data)
-            if inner < len(content):
-                found = []
+            if member := _member(data, at):
+                content, stop = member
+                inner = 0
+                while record := _record(content, inner):
+                    inner = record[0]
+                    found.append(record[1:])
+                if inner < len(content):
+                    found = []
         elif record := _record(data, at):
             stop, found = record[0], [record[1:]]
         if found:
@@ -142,14 +158,13 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
                 for start, stop, fields, payload in salvage(content.as_buffer().to_pybytes()):
                     row = {"file": path.as_py(), "at": start, "bytes": stop - start, "type": "quarantined"}
                     if fields is not None:
-                        digest = fields.get("warc-payload-digest") or f"sha1:{hashlib.sha1(payload).hexdigest()}"
                         row |= {
                             "type": fields.get("warc-type"),
                             "record_id": fields.get("warc-record-id"),
                             "target_uri": fields.get("warc-target-uri"),
                             "refers_to": fields.get("warc-refers-to"),
                             "payload_bytes": int(fields.get("payload-length", len(payload))),
-                            "payload_digest": digest.removeprefix("sha1:"),
+                            "payload_digest": fields.get("digest") or hashlib.sha1(payload).hexdigest(),
                             "payload": payload,
                         }
                     rows.append(row)
