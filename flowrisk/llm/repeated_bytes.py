@@ -32,7 +32,8 @@ from flowrisk.llm.common import document_key, store
 GRAM = 32  # bytes under the rolling hash, a power of two
 PLACE_BITS = 20
 SEGMENT = 1 << PLACE_BITS  # string starts handled at a time
-BLOCK = 8  # strings in a block
+BLOCK = 8  # strings in a block, a power of two
+OFFSETS = 1 << 9  # more than a phrase has strings, a power of two
 BYTE_VALUES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
 
 
@@ -94,37 +95,41 @@ def _parse(docs: DataFrame, length: int) -> DataFrame:
     return narrow.mapInArrow(run, "doc_key binary, start bigint, starts bigint, ahead bigint, trigger bigint, hash bigint")
 
 
-def _judged(pieces: DataFrame, common: str, whole: str) -> tuple[DataFrame, DataFrame]:
-    """Tell pieces that repeat as a whole from those to look into.
+def _judged(pieces: DataFrame, common: str, columns: list[str]) -> DataFrame:
+    """The ``columns`` of pieces that repeat as a whole (``whole``) and of those to look into (``open``).
 
-    ``whole`` is a hash of a piece's bytes, ``common`` one of what every repeat
-    of any string in it must share.  Returns the values of ``whole`` that occur
-    more than once, and (piece, single) for one piece of each value whose
-    ``common`` has other values too; ``single`` if it is the only one.
+    ``hash`` stands for all bytes of a piece, ``common`` for what every repeat
+    of any string in it must share.  Of pieces with equal bytes one is open if
+    its ``common`` has other pieces too; if it also is ``whole``, it only serves
+    to compare others with.
     """
-    kinds = pieces.groupBy(common, whole).agg(F.count("*").alias("n"), F.min("piece").alias("piece"))
+    kinds = pieces.groupBy(common, "hash").agg(F.count("*").alias("copies"), F.min("piece").alias("chosen"))
     kinds = store(kinds, "piece-kinds")
-    mixed = kinds.groupBy(common).agg(F.count("*").alias("kinds")).where("kinds > 1").select(common)
-    open_pieces = kinds.join(mixed, common).select("piece", (F.col("n") == 1).alias("single"))
-    return kinds.where("n > 1").select(common, whole), open_pieces
+    mixed = kinds.groupBy(common).agg(F.count("*").alias("kinds")).where("kinds > 1").select(common, F.lit(True).alias("mixed"))
+    marks = kinds.join(mixed, common, "left").where("copies > 1 or mixed").select("hash", "copies", "chosen", "mixed")
+    marks = store(marks, "piece-marks")
+    judged = pieces.select("hash", "piece", *columns).join(marks, "hash")
+    flags = (F.col("copies") > 1).alias("whole"), (F.coalesce("mixed", F.lit(False)) & (F.col("piece") == F.col("chosen"))).alias("open")
+    return store(judged.select("piece", *columns, *flags).where("whole or open"), "judged-pieces")
 
 
 def _edge_texts(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """``edges`` (doc_key, piece, start, starts, ahead, single) with ``bytes``, the text of each."""
-    by_document = edges.groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "starts", "ahead", "single")).alias("edges"))
+    """``edges`` (doc_key, piece, start, starts, ahead, whole) with ``bytes``, the text of each."""
+    by_document = edges.groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "starts", "ahead", "whole")).alias("edges"))
     texts = docs.select("doc_key", F.col("text").cast("binary").alias("text")).join(by_document, "doc_key")
     part = F.expr(
-        f"""transform(edges, e -> struct(e.piece as piece, e.start as start, e.starts as starts, e.ahead as ahead, e.single as single,
+        f"""transform(edges, e -> struct(e.piece as piece, e.start as start, e.starts as starts, e.ahead as ahead, e.whole as whole,
             substring(text, cast(e.start + 1 as int), cast(e.starts + {length - 1} as int)) as bytes))"""
     )
     return texts.select("doc_key", F.inline(part))
 
 
 def _blocks(edges: DataFrame, length: int) -> DataFrame:
-    """(phrase, block, first, count, core, hash): the blocks of each edge phrase.
+    """(piece, core, hash) for the blocks of each edge phrase.
 
-    A block's strings begin at ``first`` in the phrase; ``core`` is the hash of
-    the bytes that all strings of a full block share, ``hash`` that of all bytes.
+    The number of a block tells the phrase, the first string and how many there
+    are.  ``core`` is the hash of the bytes that all strings of a full block
+    share, ``hash`` that of all bytes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,20 +142,11 @@ def _blocks(edges: DataFrame, length: int) -> DataFrame:
                     first, last = max(0, farthest), min(starts - 1, nearest)
                     core = text[nearest : farthest + length]
                     hashes = (xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (core, text[first : last + length]))
-                    rows.append((piece, block, first, last - first + 1, *hashes))
-            columns = np.array(rows, np.int64).reshape(-1, 6).T
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "block", "first", "count", "core", "hash"])
+                    rows.append(((piece * OFFSETS + first) * 2 * BLOCK + last - first + 1, *hashes))
+            columns = np.array(rows, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["piece", "core", "hash"])
 
-    columns = "phrase bigint, block bigint, first bigint, count bigint, core bigint, hash bigint"
-    return edges.select("piece", "ahead", "starts", "bytes").mapInArrow(run, columns)
-
-
-def _strings(blocks: DataFrame, length: int) -> DataFrame:
-    """(phrase, offset, single, hash) for each string of ``blocks`` (phrase, first, count, single, bytes of the phrase)."""
-    offsets = F.explode(F.expr("sequence(first, first + count - 1)")).alias("offset")
-    strings = blocks.select("phrase", "single", "bytes", offsets)
-    text = F.substring("bytes", F.col("offset").cast("int") + 1, F.lit(length))
-    return strings.select("phrase", "offset", "single", F.xxhash64(text).alias("hash"))
+    return edges.select("piece", "ahead", "starts", "bytes").mapInArrow(run, "piece bigint, core bigint, hash bigint")
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
@@ -158,25 +154,29 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     ``docs`` has doc_key and text, each document once.
     """
+    if length > OFFSETS:
+        raise ValueError(f"length must be at most {OFFSETS}")
     parsed = store(_parse(docs, length), "phrases").withColumn("piece", F.monotonically_increasing_id())
-    whole, edges = _judged(parsed, "trigger", "hash")
+    judged = _judged(parsed, "trigger", ["doc_key", "start", "starts", "ahead"])
     span = lambda first, last: F.struct(first.alias("first"), last.alias("last")).alias("span")
-    wholly = parsed.join(whole, ["trigger", "hash"]).select("doc_key", span(F.col("start"), F.col("start") + F.col("starts") - 1))
-
-    # One phrase of each kind is enough to compare with; only those that are the single one of their kind are still open.
-    edges = parsed.join(edges, "piece").select("doc_key", "piece", "start", "starts", "ahead", "single")
-    edges = store(_edge_texts(docs, edges, length), "edge-phrases")
-    blocks = store(_blocks(edges, length), "edge-blocks").withColumn("piece", F.monotonically_increasing_id())
-    whole, open_blocks = _judged(blocks, "core", "hash")
-    phrases_of = edges.select(F.col("piece").alias("phrase"), "bytes")
-    repeated = blocks.join(whole, ["core", "hash"]).select("phrase", "first", (F.col("first") + F.col("count") - 1).alias("last"))
-
-    strings = blocks.join(open_blocks, "piece").select("phrase", "first", "count", "single").join(phrases_of, "phrase")
-    strings = store(_strings(strings, length), "edge-strings")
-    again = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    found = strings.where("single").join(again, "hash").select("phrase", F.col("offset").alias("first"), F.col("offset").alias("last"))
-
-    places = edges.where("single").select(F.col("piece").alias("phrase"), "doc_key", "start")
+    wholly = judged.where("whole").select("doc_key", span(F.col("start"), F.col("start") + F.col("starts") - 1))
+    edges = store(_edge_texts(docs, judged.where("open"), length), "edge-phrases")
+
+    blocks = _judged(store(_blocks(edges, length), "edge-blocks"), "core", [])
+    strings_in = F.col("piece") % (2 * BLOCK)
+    first = F.shiftright("piece", (2 * BLOCK).bit_length() - 1) % OFFSETS
+    phrase = F.shiftright("piece", (2 * BLOCK * OFFSETS).bit_length() - 1)
+    blocks = blocks.select(phrase.alias("phrase"), first.alias("first"), (first + strings_in - 1).alias("last"), "whole", "open")
+    repeated = blocks.where("whole").select("phrase", "first", "last")
+
+    opened = blocks.where("open").join(edges.select(F.col("piece").alias("phrase"), "bytes"), "phrase")
+    opened = opened.select("phrase", "whole", "bytes", F.explode(F.sequence("first", "last")).alias("first"))
+    string = F.substring("bytes", F.col("first").cast("int") + 1, F.lit(length))
+    strings = store(opened.select("phrase", "first", "whole", F.xxhash64(string).alias("hash")), "edge-strings")
+    again = store(strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-hashes")
+    found = strings.where("not whole").join(again, "hash").select("phrase", "first", F.col("first").alias("last"))
+
+    places = edges.where("not whole").select(F.col("piece").alias("phrase"), "doc_key", "start")
     partly = places.join(repeated.unionByName(found), "phrase")
     partly = partly.select("doc_key", span(F.col("start") + F.col("first"), F.col("start") + F.col("last")))
     return wholly.unionByName(partly).groupBy("doc_key").agg(F.collect_list("span").alias("spans"))
