@@ -2,6 +2,7 @@
 
     python -m flowrisk high_frequency_risk /data/warehouse
     python -m flowrisk currency_profile /data/warehouse --output /data/out/currencies --format csv
+    python -m flowrisk tail_sensitivity /data/warehouse --set cutoff=2022-09-10
 
 The session is built from the usual spark-submit settings; set
 ``spark.checkpoint.dir`` to a folder the whole cluster shares.
@@ -14,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from flowrisk.plans import approx, checks, loads, network, profiles, report, risk, storage, streams, tiles
+from flowrisk.plans import approx, checks, comparisons, loads, network, profiles, report, risk, storage, streams, tiles
 
-MODULES = [risk, tiles, checks, profiles, report, loads, storage, streams, approx, network]
+MODULES = [risk, tiles, checks, profiles, report, loads, storage, streams, approx, network, comparisons]
 
 
 def jobs() -> dict:
@@ -40,9 +41,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as n or cutoff")
     args = parser.parse_args(argv)
+    settings = dict(part.split("=", 1) for part in args.set)
+    settings = {name: int(value) if value.isdigit() else value for name, value in settings.items()}
     spark = SparkSession.builder.appName(f"flowrisk-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **settings)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -22,7 +22,6 @@ from flowrisk.session import materialize
 
 # Separates bank from account in a node key; it sorts below every other character.
 KEY_SEPARATOR = "\u0000"
-MAX_ROUNDS = 200
 
 
 def node_key(bank: str, account: str) -> F.Column:
@@ -79,14 +78,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a ``node`` column; ``edges`` has columns ``a`` and ``b``.
     """
     current = materialize(_canonical(edges))
-    for _ in range(MAX_ROUNDS):
+    unchanged = False
+    while not unchanged:
         following = materialize(_small_star(_large_star(current)))
         unchanged = _same_edges(current, following)
         current = following
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
     # Settled edges form stars around each component's smallest node.
     centre = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     return nodes.join(centre.withColumnRenamed("u", "node"), "node", "left").select(

@@ -24,6 +24,8 @@ from flowrisk.session import materialize, shuffle_partitions
 BROADCAST_ROW_LIMIT = 200_000
 # A key is hot when it holds more left rows than this, or more than one task's share.
 MIN_HOT_ROWS = 100_000
+# Tasks that the left rows of a hot key are dealt over when its right rows are too many to broadcast.
+MAX_SALTS = 32
 SPLITTABLE = {"inner", "left", "left_outer", "left_semi", "left_anti", "leftsemi", "leftanti"}
 
 
@@ -98,10 +100,15 @@ def join_on_keys(
     if hot.count() == 0:
         hot.unpersist()
         return _plain(left, right, keys, how, broadcast=False)
-    hot_right = _on(right, hot, keys, "left_semi").cache()
-    if hot_right.count() > broadcast_limit:
+    hot_left, hot_right = _on(left, hot, keys, "left_semi"), _on(right, hot, keys, "left_semi").cache()
+    if hot_right.count() <= broadcast_limit:
+        hot_part = _plain(hot_left, hot_right, keys, how, broadcast=True)
+    else:
+        # Deal the left rows of a hot key over several tasks; each gets a copy of the key's right rows.
         hot_right.unpersist()
-        return _plain(left, right, keys, how, broadcast=False)
-    hot_part = _plain(_on(left, hot, keys, "left_semi"), hot_right, keys, how, broadcast=True)
+        salts = min(tasks, MAX_SALTS)
+        salted = hot_left.withColumn("__salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+        copies = hot_right.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        hot_part = _plain(salted, copies, [*keys, "__salt"], how, broadcast=False).drop("__salt")
     cold_part = _plain(_on(left, hot, keys, "left_anti"), _on(right, hot, keys, "left_anti"), keys, how, broadcast=False)
     return hot_part.unionByName(cold_part)

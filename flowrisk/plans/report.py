@@ -22,6 +22,7 @@ from flowrisk.operators.joins import join_on_keys
 from flowrisk.plans import risk
 from flowrisk.session import scratch_location
 from flowrisk.sources.results import (
+    analysis_of,
     file_completeness,
     read_result_lines,
     scan_result_lines,
@@ -49,9 +50,15 @@ def _complete_files(scanned: DataFrame) -> DataFrame:
 
 def incomplete_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported files lacking their baseline or their top group."""
-    scanned = result_file_scan(spark, data_dir)
-    return file_completeness(scanned).where(~F.col("complete")).select(
-        "file_name", "analysis", "has_other", "has_top"
+    found = file_completeness(result_file_scan(spark, data_dir)).drop("analysis")
+    files = read_result_exports(spark, data_dir).select("file_name").distinct()
+    # A file of nothing but a header has no rows to judge, so the list of files decides what is reported.
+    judged = files.join(found, "file_name", "left").where(~F.coalesce("complete", F.lit(False)))
+    return judged.select(
+        "file_name",
+        analysis_of("file_name").alias("analysis"),
+        F.coalesce("has_other", F.lit(False)).alias("has_other"),
+        F.coalesce("has_top", F.lit(False)).alias("has_top"),
     )
 
 
@@ -80,30 +87,26 @@ def risk_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.withColumn("lift", rounded_lift("top_rate_pct", "other_rate_pct"))
 
 
-def _require(value: F.Column, what: str) -> F.Column:
-    return F.when(value.isNull(), F.raise_error(F.lit(f"missing group: {what}"))).otherwise(value)
+def _group_pairs(tagged: DataFrame, key: str, expected: list[str], top_name: str) -> DataFrame:
+    """One row per ``expected`` value of ``key`` with the other and top groups' counts and rates side by side.
 
+    Reading any of these columns fails the job if the group has no row.
+    """
+    spark = tagged.sparkSession
+    keys = spark.createDataFrame([(e,) for e in expected], f"{key} string")
+    # A row without a group for each expected key, so that an analysis without any result is noticed too.
+    rows = tagged.unionByName(keys, allowMissingColumns=True)
 
-def _group_pairs(tagged: DataFrame, key: str, type_col: str, top_name: str) -> DataFrame:
-    """One row per ``key`` with the other and top groups' counts and rates side by side."""
     def pick(group: str, col: str) -> F.Column:
-        return F.max(F.when(F.col(type_col) == group, F.col(col)))
-
-    aggs = []
-    for prefix, group in (("other", "other"), ("top", top_name)):
-        aggs += [
-            F.count(F.when(F.col(type_col) == group, 1)).alias(f"{prefix}_present"),
-            pick(group, "transaction_count").alias(f"{prefix}_count"),
-            pick(group, "laundering_count").alias(f"{prefix}_laundering_count"),
-            pick(group, "laundering_rate_pct").alias(f"{prefix}_rate_pct"),
-        ]
-    pairs = tagged.groupBy(key).agg(*aggs)
-    for prefix in ("other", "top"):
-        pairs = pairs.withColumn(
-            f"{prefix}_present",
-            _require(F.when(F.col(f"{prefix}_present") > 0, F.lit(True)), f"{prefix} group of {key}"),
-        )
-    return pairs
+        chosen = F.col("group_type") == group
+        missing = F.raise_error(F.concat(F.lit(f"missing group {group} of "), F.col(key)))
+        value = F.max(F.when(chosen, F.col(col)))
+        return F.when(F.count(F.when(chosen, 1)) == 0, missing).otherwise(value)
+
+    columns = ("count", "transaction_count"), ("laundering_count", "laundering_count"), ("rate_pct", "laundering_rate_pct")
+    return rows.groupBy(key).agg(
+        *[pick(group, col).alias(f"{prefix}_{name}") for prefix, group in (("other", "other"), ("top", top_name)) for name, col in columns]
+    )
 
 
 def _tag(df: DataFrame, key: str, value: str, type_col: str) -> DataFrame:
@@ -116,7 +119,7 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = _tag(risk.high_frequency_risk(spark, data_dir), "period", "main", "frequency_type").unionByName(
         _tag(risk.tail_sensitivity(spark, data_dir), "period", "all", "frequency_type")
     )
-    pairs = _group_pairs(tagged, "period", "group_type", "high_frequency")
+    pairs = _group_pairs(tagged, "period", ["main", "all"], "high_frequency")
     return pairs.select(
         "period",
         F.col("other_rate_pct"),
@@ -136,7 +139,7 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn(
         "group_type", F.when(F.col("group_type") == "high_frequency", "top").otherwise(F.col("group_type"))
     )
-    pairs = _group_pairs(tagged, "analysis", "group_type", "top")
+    pairs = _group_pairs(tagged, "analysis", ["large_transaction_risk", "high_frequency_risk", "tail_sensitivity"], "top")
     order = F.when(F.col("analysis") == "large_transaction_risk", 1).when(
         F.col("analysis") == "high_frequency_risk", 2).otherwise(3)
     return pairs.select(
@@ -184,7 +187,7 @@ def risk_results_export(spark: SparkSession, data_dir: str, output_dir: str | No
         part = _csv_lines(query(spark, data_dir), f"{stem}.csv")
         lines = part if lines is None else lines.unionByName(part)
     write_result_lines(spark, lines, folder, [f"{stem}.csv" for stem, _ in EXPORTS])
-    return read_result_lines(spark, folder)
+    return read_result_lines(spark, folder, [f"{stem}.csv" for stem, _ in EXPORTS])
 
 
 _SCAN_SQL = r"""

@@ -3,6 +3,8 @@
 Spark writes into a fresh staging folder next to the target; the staging
 folder is then renamed into place (one directory rename).  An append is a new
 sub-folder renamed into the table folder, so a failed job adds nothing.
+Spark's readers skip names that start with ``_``, unless they also hold a ``=``,
+so a staging folder that a stopped job leaves behind is never read.
 A version being replaced is moved, never deleted, into a ``_replaced`` folder
 beside it; Spark's readers skip folders whose names start with ``_``, and
 removing old versions is left to whoever owns the storage.
@@ -44,7 +46,7 @@ def replace_directory(spark: SparkSession, target: str, write: Callable[[str], N
     """Run ``write(staging_path)``, then swap the staging folder in for ``target``."""
     target = target.rstrip("/")
     fs, tgt, jvm = _fs(spark, target)
-    staging = str(jvm.org.apache.hadoop.fs.Path(tgt.getParent(), f"_staging-{tgt.getName()}-{uuid.uuid4().hex}"))
+    staging = str(jvm.org.apache.hadoop.fs.Path(tgt.getParent(), f"_staging-{uuid.uuid4().hex}"))
     write(staging)
     stg = jvm.org.apache.hadoop.fs.Path(staging)
     previous = move_aside(spark, target)
