@@ -31,8 +31,8 @@ SPACE = "▁"  # how pieces write a space
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 CHUNK = 1 << 14  # characters in a chunk of a giant document
 GIANT = 1 << 16  # characters from which a document is cut
-BATCH = 500  # texts encoded at a time
-REMEMBERED = 500_000  # words whose pieces a task keeps
+BATCH = 100  # texts encoded at a time
+REMEMBERED = 100_000  # words whose pieces a task keeps
 START = "0:"  # the state before the first piece
 
 
@@ -53,7 +53,7 @@ class Encoder:
         self.scores = {self.model.id_to_piece(i): self.model.get_score(i) for i in ids}
         self.longest = max(map(len, self.ids))
         self.units: dict[str, bytes] = {}
-        self.fits = lru_cache(maxsize=100_000)(self._fits)
+        self.fits = lru_cache(maxsize=20_000)(self._fits)
 
     def encode_units(self, units: set[str]) -> dict[str, bytes]:
         """The ids of units, as 32-bit integers: words with the spaces before them, or the spaces that end a text."""
