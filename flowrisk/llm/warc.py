@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowrisk.operators.joins import join_on_keys
+
 RECORD_END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
@@ -45,7 +47,8 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 1000, recor
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     groups = pages.where(F.octet_length("html") >= revisit_bytes).groupBy("digest")
     groups = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pages = pages.join(groups, "digest", "left")
+    # Few repeated digests go to every task, so that the html needn't be shuffled; many are joined with a shuffle.
+    pages = join_on_keys(pages, groups, ["digest"], "left")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     urn = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
