@@ -1,10 +1,9 @@
 """Joins on keys that may be NULL, broadcasting only what is proven small.
 
-``join_on_keys`` counts the right side first (a side too big to broadcast is
-then stored once in the checkpoint folder, so the join does not compute it
-again).  A right side within the
-broadcast limit is shipped to every task.  Otherwise the left side's rows are
-counted per key: keys holding more than one task's share of the left rows are
+``join_on_keys`` stores the right side once in the checkpoint folder and counts
+the stored copy, which the join then reads; nothing stays in the executors'
+memory.  A right side within the broadcast limit is shipped to every task.
+Otherwise the left side's rows are counted per key: keys holding more than one task's share of the left rows are
 "hot", and there can be at most a few of them per task, so their right rows
 are broadcast to the tasks holding the hot left rows; every other key is
 joined with an ordinary shuffle.  A hub account or a huge set of copies then
@@ -67,7 +66,7 @@ def join_on_keys(
     """Join where NULL key parts match NULL (``<=>``), returning left's columns then right's.
 
     ``right_rows`` gives the right side's row count when the caller knows it;
-    otherwise it is counted here, with the rows cached so the join reuses them.
+    otherwise the side is stored and counted here.
     """
     keys = list(keys)
     if not keys:
@@ -79,13 +78,8 @@ def join_on_keys(
             split_hot_keys=False,
         ).drop("__whole_table")
     if right_rows is None:
-        right.cache()
+        right = materialize(right)
         rows = right.count()
-        if rows > broadcast_limit:
-            # Too big to broadcast: keep one stored copy instead of recomputing it for the join.
-            stored = materialize(right)
-            right.unpersist()
-            right = stored
     else:
         rows = right_rows
     if rows <= broadcast_limit:
