@@ -1,217 +1,273 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network predicts every byte of a text from the bytes on both sides of
-it, never seeing the byte itself.  The sum of the log-probabilities scores the
-document: fluent text is predictable from its surroundings, noise is not.
-
-All windows of the corpus are counted first.  The network trains on this table
-in rounds: each task improves the present weights on its share of the windows,
-and the results are averaged, weighted by the windows' counts.
+A small network predicts every token of a text from several tokens on both
+sides of it, never seeing the token itself.  The sum of the log-probabilities
+scores the document: in fluent text words follow from those around them, in
+noise and in shuffled words they don't.
+
+Documents are encoded once and mixed, so that each task has a fair share of
+every kind of text.  Training goes in rounds: each task improves the present
+weights on its documents, and the results are averaged, weighted by the number
+of tokens.  A token's probability is that of its class times its share of the
+class; tokens of like frequency form a class.  Both add up to 1, and no
+position needs a value for every token there is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowrisk.llm import sentencepiece
 from flowrisk.llm.common import store
 
-SIDE = 2  # bytes seen on each side
-PLACES = np.array([-2, -1, 1, 2])
+SIDE = 4  # tokens seen on each side
+PLACES = [p for p in range(2 * SIDE + 1) if p != SIDE]
+WIDTH = 16  # numbers that stand for a token in the window
 HIDDEN = 32
-PIECE = 1 << 22  # bytes handled at a time
-STEP_ROWS = 4096  # windows in one training step
-ROUNDS = 6
-REMEMBERED = 4_000_000  # windows whose log-probability a task keeps
-LEARNING_RATE = 0.01
+ROWS = 200  # texts handled at a time
+STEP = 8192  # most positions handled at a time
+STEPS = 1000  # steps that a pass over a small corpus is cut into
+ROUNDS = 4
+ROUND_TOKENS = 5_000_000  # larger corpora are dealt over the rounds
+TASK_TOKENS = 500_000  # fewer are not worth a task and the weights it returns
+LEARNING_RATE = 0.1
 
 Weights = dict[str, np.ndarray]
 
 
-def new_weights(seed: int = 0) -> Weights:
-    random = np.random.default_rng(seed)
-    return {
-        "input": random.normal(0, 0.3, (len(PLACES), 256, HIDDEN)).astype(np.float32),
-        "output": random.normal(0, 0.1, (HIDDEN, 256)).astype(np.float32),
-        "bias": np.zeros(256, np.float32),
-    }
-
-
-def _windows(text: bytes) -> Iterator[np.ndarray]:
-    """A number for each byte of ``text``: the bytes around it, then the byte; 0 stands for what is beyond the ends."""
-    padded = np.frombuffer(bytes(SIDE) + text + bytes(SIDE), np.uint8)
-    for at in range(0, len(text), PIECE):
-        part = padded[at : at + PIECE + 2 * SIDE].astype(np.int64)
-        size = len(part) - 2 * SIDE
-        code = np.zeros(size, np.int64)
-        for place in (*PLACES, 0):
-            code = code << 8 | part[SIDE + place : SIDE + place + size]
-        yield code
-
-
-def _grouped(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of many texts at a time, and the row each belongs to."""
-    codes: list[np.ndarray] = []
-    rows: list[int] = []
-    for row, text in enumerate(texts):
-        for code in _windows(text.as_buffer().to_pybytes() if text.is_valid else b""):
-            if codes and sum(map(len, codes)) + len(code) > PIECE:
-                yield np.concatenate(codes), np.repeat(rows, [len(c) for c in codes])
-                codes, rows = [], []
-            codes.append(code)
-            rows.append(row)
-    if codes:
-        yield np.concatenate(codes), np.repeat(rows, [len(c) for c in codes])
-
-
-def count_windows(docs: DataFrame) -> DataFrame:
-    """(window, n): how often each window occurs in the corpus."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for codes, _ in _grouped(batch["text"]):
-                place, windows = pd.factorize(codes)
-                yield pa.RecordBatch.from_arrays([pa.array(windows), pa.array(np.bincount(place))], ["window", "n"])
-
-    counted = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "window bigint, n bigint")
-    return counted.groupBy("window").agg(F.sum("n").alias("n"))
-
-
-def _hidden(weights: Weights, contexts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    around = [contexts >> 8 * (len(PLACES) - 1 - i) & 255 for i in range(len(PLACES))]
-    return np.tanh(sum(weights["input"][i][b] for i, b in enumerate(around))), around
+class Vocabulary(NamedTuple):
+    """Tokens by falling frequency, from 1 on; 0 stands for what is beyond the ends of a text.
 
+    All tokens that don't occur in the corpus share the last rank.
+    """
 
-def _probabilities(weights: Weights, hidden: np.ndarray) -> np.ndarray:
-    logits = hidden @ weights["output"] + weights["bias"]
-    np.exp(logits - logits.max(1, keepdims=True), out=logits)
-    logits /= logits.sum(1, keepdims=True)
-    return logits
+    ranks: np.ndarray  # of each token id
+    classes: np.ndarray  # of each rank
+    starts: np.ndarray  # first rank of each class, and the end of the last
+    unseen: int
 
 
-def _improve(weights: Weights, windows: np.ndarray, n: np.ndarray, moments: dict) -> None:
-    """One step of Adam on windows that occurred ``n`` times."""
-    hidden, around = _hidden(weights, windows >> 8)
-    error = _probabilities(weights, hidden)
-    error[np.arange(len(windows)), windows & 255] -= 1
-    error *= (n / n.sum()).astype(np.float32)[:, None]
-    inner = error @ weights["output"].T * (1 - hidden**2)
-    gradients = {"output": hidden.T @ error, "bias": error.sum(0), "input": np.zeros_like(weights["input"])}
-    for i, b in enumerate(around):
-        order = np.argsort(b, kind="stable")
-        present, first = np.unique(b[order], return_index=True)
-        gradients["input"][i][present] = np.add.reduceat(inner[order], first, axis=0)
-    moments["t"] = t = moments.get("t", 0) + 1
-    for name, gradient in gradients.items():
-        mean, square = moments.get(name, (0, 0))
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        moments[name] = mean, square
-        rate = LEARNING_RATE / (1 + moments.get("rounds", 0))
-        weights[name] -= rate * mean / (1 - 0.9**t) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
+class Model(NamedTuple):
+    vocabulary: Vocabulary
+    weights: Weights
 
 
-def _flat(weights: Weights) -> np.ndarray:
-    return np.concatenate([w.ravel() for w in weights.values()])
+def vocabulary_of(counts: np.ndarray) -> Vocabulary:
+    """The vocabulary for tokens that occur ``counts`` times, by token id."""
+    seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    ranks = np.full(len(counts), len(seen) + 1)
+    ranks[seen] = np.arange(1, len(seen) + 1)
+    mass = np.cumsum(np.sqrt([*counts[seen], 1]))
+    classes = np.unique((mass / mass[-1] * np.sqrt(len(mass))).astype(int), return_inverse=True)[1]
+    starts = np.flatnonzero(np.diff(classes, prepend=-1, append=-1)) + 1
+    return Vocabulary(ranks, np.concatenate([[0], classes]), starts, max(1, len(counts) - len(seen)))
 
 
-def _shaped(flat: np.ndarray) -> Weights:
-    sizes = np.cumsum([w.size for w in new_weights().values()])[:-1]
-    return {name: part.reshape(w.shape).astype(np.float32) for (name, w), part in zip(new_weights().items(), np.split(flat, sizes))}
+def new_weights(vocabulary: Vocabulary, seed: int = 0) -> Weights:
+    random = np.random.default_rng(seed)
+    size = len(vocabulary.classes)
+    shapes = {"tokens": (size, WIDTH), "window": (len(PLACES) * WIDTH + 1, HIDDEN)}
+    weights = {name: random.normal(0, 0.2, shape).astype(np.float32) for name, shape in shapes.items()}
+    # The last number of each row is added whatever the window holds.
+    outputs = {"classes": len(vocabulary.starts) - 1, "members": size}
+    return weights | {name: np.zeros((n, HIDDEN + 1), np.float32) for name, n in outputs.items()}
+
+
+def encoded(docs: DataFrame, model_path: str) -> DataFrame:
+    """(doc_id, n_bytes, ids, turn) for each row of ``docs``, mixed; ``turn`` deals them over the rounds."""
+    sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    ids = sentencepiece.encode(sized, model_path, keep=["doc_id", "n_bytes"])
+    return store(ids.hint("rebalance").withColumn("turn", F.monotonically_increasing_id() % ROUNDS), "document-tokens")
+
+
+def _streams(batch: pa.RecordBatch, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ranks of the tokens of many texts in a row, ``SIDE`` zeros around each, and where each text starts."""
+    for at in range(0, batch.num_rows, ROWS):
+        ids = batch["ids"].slice(at, ROWS)
+        sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
+        starts = SIDE + np.cumsum([0, *(sizes[:-1] + SIDE)])
+        stream = np.zeros(starts[-1] + sizes[-1] + SIDE, np.int64)
+        gaps = np.repeat(np.arange(1, len(sizes) + 1) * SIDE, sizes)
+        stream[np.arange(len(gaps)) + gaps] = ranks[ids.flatten().to_numpy()]
+        yield stream, starts
+
+
+def _hidden(weights: Weights, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the network makes of the window around each position, a 1 added, and the windows."""
+    tokens, size = weights["tokens"][around], len(around) - 2 * SIDE
+    windows = np.concatenate([*(tokens[p : p + size] for p in PLACES), np.ones((size, 1), np.float32)], 1)
+    hidden = np.ones((size, HIDDEN + 1), np.float32)
+    np.tanh(windows @ weights["window"], out=hidden[:, :-1])
+    return hidden, windows
+
+
+def _chances(hidden: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    values = hidden @ outputs.T
+    # No hidden value is beyond 1, so this keeps all exponentials finite.
+    values -= max(0, np.abs(outputs).sum(1).max() - 80)
+    np.exp(values, out=values)
+    values /= (values @ np.ones(len(outputs), np.float32))[:, None]
+    return values
+
+
+def _by_class(vocabulary: Vocabulary, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+    """Positions that hold a token, ordered by its class, their classes, and (positions, ranks) of each class with a choice."""
+    held = np.flatnonzero(targets)
+    classes = vocabulary.classes[targets[held]].astype(np.uint16)
+    order = np.argsort(classes, kind="stable")
+    classes = classes[order]
+    bounds = np.searchsorted(classes, np.arange(len(vocabulary.starts))).tolist()
+    ranks = vocabulary.starts.tolist()
+    parts = [(slice(a, b), slice(c, d)) for a, b, c, d in zip(bounds, bounds[1:], ranks, ranks[1:]) if a < b and d - c > 1]
+    return held[order], classes, parts
+
+
+def _improve(model: Model, stream: np.ndarray, squares: Weights, rate: float) -> None:
+    """One step of Adagrad on all positions of ``stream`` but the ``SIDE`` at each end."""
+    vocabulary, weights = model
+
+    def step(name: str, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
+        total = squares[name][rows] + gradient**2
+        squares[name][rows] = total
+        weights[name][rows] -= rate * gradient / np.sqrt(total + 1e-10)
+
+    targets = stream[SIDE:-SIDE]
+    held, classes, parts = _by_class(vocabulary, targets)
+    if not len(held):
+        return
+    every, windows = _hidden(weights, stream)
+    hidden, targets = every[held], targets[held]
+    error = _chances(hidden, weights["classes"])
+    error[np.arange(len(held)), classes] -= 1
+    error /= len(held)
+    inner = error @ weights["classes"]
+    step("classes", slice(None), error.T @ hidden)
+    for own, ranks in parts:
+        error = _chances(hidden[own], weights["members"][ranks])
+        error[np.arange(len(error)), targets[own] - ranks.start] -= 1
+        error /= len(held)
+        inner[own] += error @ weights["members"][ranks]
+        step("members", ranks, error.T @ hidden[own])
+
+    back = np.zeros((len(every), HIDDEN), np.float32)
+    back[held] = (inner * (1 - hidden**2))[:, :-1]
+    around = back @ weights["window"][:-1].T
+    step("window", slice(None), windows.T @ back)
+    tokens = np.zeros((len(stream), WIDTH), np.float32)
+    for i, p in enumerate(PLACES):
+        tokens[p : p + len(around)] += around[:, i * WIDTH : (i + 1) * WIDTH]
+    # Numbers of 16 bits are sorted much faster; most vocabularies fit.
+    order = np.argsort(stream.astype(np.uint16) if len(vocabulary.classes) < 1 << 16 else stream, kind="stable")
+    ranks = stream[order]
+    first = np.flatnonzero(np.diff(ranks, prepend=-1))
+    step("tokens", ranks[first], np.add.reduceat(tokens[order], first, axis=0))
+
+
+def _count(tokens: DataFrame, size: int) -> np.ndarray:
+    """How often each of ``size`` token ids occurs."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch["ids"].flatten().to_numpy(), minlength=size)
+        present = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(counts[present])], ["id", "n"])
+
+    rows = tokens.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[rows["id"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def train(tokens: DataFrame, vocabulary_size: int, rounds: int = ROUNDS, seed: int = 0) -> Model:
+    """Fit the network to all ``tokens`` (ids, turn), in each round or, if there are many, over ``ROUNDS`` rounds."""
+    counts = _count(tokens, vocabulary_size)
+    vocabulary, total = vocabulary_of(counts), int(counts.sum())
+    weights = new_weights(vocabulary, seed)
+    turns = ROUNDS if total > ROUND_TOKENS else 1
+    size = min(STEP, max(64, total // STEPS))
+    schema = pa.schema([("total", pa.int64()), ("weights", pa.list_(pa.float32()))])
+    columns = "total bigint, weights array<float>"
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, summed = 0, 0.0
+        for batch in batches:
+            for one, flat in zip(batch["total"].to_pylist(), batch["weights"]):
+                total, summed = total + one, summed + flat.values.to_numpy().astype(float) * one
+        if total:
+            yield pa.RecordBatch.from_pydict({"total": [total], "weights": [(summed / total).astype(np.float32)]}, schema)
 
-def train(windows: DataFrame, rounds: int = ROUNDS, seed: int = 0) -> Weights:
-    """Fit the network to the counted ``windows``, all of them in each round."""
-    weights = new_weights(seed)
-    for number in range(rounds):
-        start = {name: w.copy() for name, w in weights.items()}
+    for number in range(max(rounds, turns) if total else 0):
+        start = weights
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, moments, total = {name: w.copy() for name, w in start.items()}, {"rounds": number}, 0
-            for batch in batches:
-                codes, n = batch["window"].to_numpy(), batch["n"].to_numpy()
-                order = np.random.default_rng(number).permutation(len(codes))
-                for at in range(0, len(codes), STEP_ROWS):
-                    _improve(own, codes[order[at : at + STEP_ROWS]], n[order[at : at + STEP_ROWS]], moments)
-                total += int(n.sum())
-            if total:
-                yield pa.RecordBatch.from_pydict({"total": [float(total)], "weights": [_flat(own).astype(float) * total]}, schema)
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, summed = 0.0, 0.0
+            own = Model(vocabulary, {name: w.copy() for name, w in start.items()})
+            squares, trained = {name: np.zeros_like(w) for name, w in start.items()}, 0
             for batch in batches:
-                for one, flat in zip(batch["total"].to_pylist(), batch["weights"]):
-                    total, summed = total + one, summed + flat.values.to_numpy()
-            if total:
-                yield pa.RecordBatch.from_pydict({"total": [total], "weights": [summed]}, schema)
-
-        schema = pa.schema([("total", pa.float64()), ("weights", pa.list_(pa.float64()))])
-        columns = "total double, weights array<double>"
-        # The tasks' weights are added up in a few tasks before the driver takes the average.
-        summed = list(add(windows.mapInArrow(improve, columns).repartition(8).mapInArrow(add, columns).toArrow().to_batches()))
-        if not summed:
-            break
-        weights = _shaped(summed[0]["weights"][0].values.to_numpy() / summed[0]["total"][0].as_py())
-    return weights
-
-
-class Reader:
-    """Log-probabilities of windows; those met before are looked up."""
-
-    def __init__(self, weights: Weights):
-        self.weights = weights
-        self.windows, self.known = np.empty(0, np.int64), np.empty(0, np.float32)
-
-    def _compute(self, windows: np.ndarray) -> np.ndarray:
-        contexts, of = np.unique(windows >> 8, return_inverse=True)
-        out = np.empty(len(windows), np.float32)
-        for at in range(0, len(contexts), STEP_ROWS):
-            first, last = np.searchsorted(of, [at, at + STEP_ROWS])
-            chances = _probabilities(self.weights, _hidden(self.weights, contexts[at : at + STEP_ROWS])[0])
-            out[first:last] = np.log(chances[of[first:last] - at, windows[first:last] & 255] + 1e-30)
-        return out
-
-    def read(self, codes: np.ndarray) -> np.ndarray:
-        place, windows = pd.factorize(codes)
-        new = np.sort(np.setdiff1d(windows, self.windows, assume_unique=True))
-        if len(self.windows) + len(new) > REMEMBERED:
-            self.windows, self.known, new = self.windows[:0], self.known[:0], np.sort(windows)
-        if len(new):
-            merged = np.concatenate([self.windows, new])
-            order = np.argsort(merged, kind="stable")
-            self.windows, self.known = merged[order], np.concatenate([self.known, self._compute(new)])[order]
-        return self.known[np.searchsorted(self.windows, windows)][place]
-
-
-def score(docs: DataFrame, weights: Weights) -> DataFrame:
-    """(doc_id, n_bytes, log_likelihood, score) for each row of ``docs``.
-
-    ``log_likelihood`` is the sum over all bytes of the text, ``score`` its
-    mean, higher for more predictable text.  Null and empty texts have no
-    bytes, sum 0 and a null score.
+                for stream, _ in _streams(batch, vocabulary.ranks):
+                    for at in range(0, len(stream) - 2 * SIDE, size):
+                        _improve(own, stream[at : at + size + 2 * SIDE], squares, LEARNING_RATE / (1 + number))
+                    trained += np.count_nonzero(stream)
+            if trained:
+                flat = np.concatenate([w.ravel() for w in own.weights.values()])
+                yield pa.RecordBatch.from_pydict({"total": [trained], "weights": [flat]}, schema)
+
+        share = tokens.where(F.col("turn") % turns == number % turns).select("ids")
+        share = share.coalesce(max(1, total // turns // TASK_TOKENS))
+        # The tasks' weights are averaged in a few tasks before the driver does the rest.
+        found = share.mapInArrow(improve, columns).repartition(8).mapInArrow(average, columns).toArrow().to_batches()
+        for result in average(iter(found)):
+            parts = np.split(result["weights"][0].values.to_numpy(), np.cumsum([w.size for w in weights.values()])[:-1])
+            weights = {name: part.reshape(w.shape) for (name, w), part in zip(start.items(), parts)}
+    return Model(vocabulary, weights)
+
+
+def _log_chances(model: Model, stream: np.ndarray) -> np.ndarray:
+    """The log-probability of each token of ``stream``, 0 where there is none."""
+    vocabulary, weights = model
+    out = np.zeros(len(stream))
+    for at in range(0, len(stream) - 2 * SIDE, STEP):
+        around = stream[at : at + STEP + 2 * SIDE]
+        targets = around[SIDE:-SIDE]
+        held, classes, parts = _by_class(vocabulary, targets)
+        hidden, targets = _hidden(weights, around)[0][held], targets[held]
+        chances = _chances(hidden, weights["classes"])[np.arange(len(held)), classes]
+        for own, ranks in parts:
+            shares = _chances(hidden[own], weights["members"][ranks])
+            chances[own] *= shares[np.arange(len(shares)), targets[own] - ranks.start]
+        chances[targets == len(vocabulary.classes) - 1] /= vocabulary.unseen
+        out[at + SIDE + held] = np.log(chances + 1e-30)
+    return out
+
+
+def score(tokens: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, n_bytes, log_likelihood, score) for each row of ``tokens`` (doc_id, n_bytes, ids).
+
+    ``log_likelihood`` is the sum over all tokens of the text, ``score`` that
+    sum for each byte, higher for more predictable text.  Null and empty texts
+    have no bytes, sum 0 and a null score.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(weights)
         for batch in batches:
-            sums = np.zeros(batch.num_rows)
-            for codes, rows in _grouped(batch["text"]):
-                sums += np.bincount(rows, reader.read(codes), batch.num_rows)
-            sizes = [len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sums)], ["doc_id", "n_bytes", "log_likelihood"]
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    narrow = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    scored = narrow.mapInArrow(run, f"doc_id {kind}, n_bytes bigint, log_likelihood double")
+            sums = [np.add.reduceat(_log_chances(model, s), starts) for s, starts in _streams(batch, model.vocabulary.ranks)]
+            arrays = [batch["doc_id"], batch["n_bytes"], pa.array(np.concatenate([np.empty(0), *sums]))]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "log_likelihood"])
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    scored = tokens.select("doc_id", "n_bytes", "ids").mapInArrow(run, f"doc_id {kind}, n_bytes bigint, log_likelihood double")
     return scored.withColumn("score", F.when(F.col("n_bytes") > 0, F.col("log_likelihood") / F.col("n_bytes")))
 
 
-def score_corpus(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Train on all of ``docs`` and score each of them."""
-    return score(docs, train(store(count_windows(docs), "byte-windows"), rounds))
+def score_corpus(docs: DataFrame, rounds: int = ROUNDS, model_path: str | None = None) -> DataFrame:
+    """Train on all of ``docs`` and score each of them; ``model_path`` is the SentencePiece model that encodes them."""
+    model_path = model_path or sentencepiece.default_model()
+    tokens = encoded(docs, model_path)
+    return score(tokens, train(tokens, sentencepiece.vocabulary_size(model_path), rounds))

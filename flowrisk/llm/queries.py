@@ -31,7 +31,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str
 
 
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How predictable each document's bytes are from their surroundings, by a network trained on all documents."""
+    """How predictable each document's tokens are from their surroundings, by a network trained on all documents."""
     return language_model.score_corpus(read(spark, data_dir, "documents"))
 
 

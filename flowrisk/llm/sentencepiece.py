@@ -41,6 +41,10 @@ def read_model(path: str) -> bytes:
         return model.read()
 
 
+def vocabulary_size(path: str) -> int:
+    return sentencepiece.SentencePieceProcessor(model_proto=read_model(path)).vocab_size()
+
+
 class Encoder:
     """Pieces of normalized text, as the model's own encoder gives them."""
 

@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from flowrisk.llm import language_model, line_dedup, queries, sentencepiece, toxicity, warc
@@ -46,19 +47,40 @@ def test_odd_rows_are_encoded(spark, odd_docs):
 def test_language_model_prefers_text_to_shuffled_letters(spark, folder):
     docs = read(spark, folder, "documents").where("text is not null")
     known, unseen = docs.where("doc_id % 5 != 0"), docs.where("doc_id % 5 = 0 and length(text) > 200").limit(60).collect()
-    weights = language_model.train(language_model.count_windows(known), rounds=3)
+    model = language_model.train(language_model.encoded(known, MODEL), sentencepiece.vocabulary_size(MODEL), rounds=3)
     draw = random.Random(0)
     shuffled = [(r.doc_id, "".join(draw.sample(r.text, len(r.text)))) for r in unseen]
-    score = lambda rows: {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), weights).collect()}
+    tokens = lambda rows: language_model.encoded(spark.createDataFrame(rows, "doc_id long, text string"), MODEL)
+    score = lambda rows: {r.doc_id: r.score for r in language_model.score(tokens(rows), model).collect()}
     clean, noise = score([(r.doc_id, r.text) for r in unseen]), score(shuffled)
     assert sum(clean[i] > noise[i] for i in clean) >= 0.95 * len(clean)
 
 
+def test_language_model_prefers_text_to_shuffled_words(spark):
+    # Made up for the test: each word follows from the one before, and all words begin and end alike.
+    order = [f"st{a}{b}st" for a in "bdfgklmn" for b in "aou"]
+    draw = random.Random(0)
+    texts = {i: [order[(i + j) % len(order)] for j in range(40 + i % 7)] for i in range(600)}
+    texts |= {1000 + i: draw.sample(texts[i], len(texts[i])) for i in range(30)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_corpus(docs).collect()}
+    assert len(found) == len(texts)
+    assert all(found[i] > found[1000 + i] for i in range(30))
+
+
 def test_language_model_of_odd_rows(spark, odd_docs, monkeypatch):
     rows = {(r.doc_id, r.n_bytes): r.score for r in language_model.score_corpus(odd_docs, rounds=1).collect()}
     assert rows[1, 0] is None and rows[2, 0] is None and rows[5, 5000] < 0
-    monkeypatch.setattr(language_model, "PIECE", 16)  # a text in many pieces has the same windows
-    assert Counter(x for c in language_model._windows(b"x" * 50) for x in c.tolist()).total() == 50
+    vocabulary = language_model.vocabulary_of(np.array([0, 5, 2, 9, 0]))
+    model = language_model.Model(vocabulary, language_model.new_weights(vocabulary))
+    model.weights["members"][:] = np.random.default_rng(0).normal(size=model.weights["members"].shape)
+    stream = np.array([0] * 4 + [1, 2, 3, 4] * 12 + [1, 2] + [0] * 4)
+    whole = language_model._log_chances(model, stream)
+    assert np.count_nonzero(whole) == 50
+    monkeypatch.setattr(language_model, "STEP", 16)  # a text in many pieces has the same windows
+    assert np.allclose(language_model._log_chances(model, stream), whole, atol=1e-5)
+    each = [language_model._log_chances(model, np.array([0] * 4 + [rank] + [0] * 4))[4] for rank in vocabulary.ranks]
+    assert np.exp(each).sum() == pytest.approx(1, abs=1e-5)
     assert language_model.score_corpus(odd_docs.limit(0)).isEmpty()
 
 
