@@ -105,43 +105,60 @@ def _record(data: bytes, at: int) -> tuple[int, dict, bytes] | None:
     return stop + 4, fields, payload
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at ``at``; None if it is damaged or cut short."""
-    inflater, parts = zlib.decompressobj(31), []
-    try:
-        while not inflater.eof and at < len(data):
-            parts.append(inflater.decompress(data[at : at + MEMBER_PART]))
-            at = min(at + MEMBER_PART, len(data))
-    except zlib.error:
-        return None
-    return (b"".join(parts), at - len(inflater.unused_data)) if inflater.eof else None
-
-
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
-    """(start, stop, header fields, payload) of each record, and (start, stop, None, b"") of each gap between."""
+def _member(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """Content of the gzip member at ``at`` as far as it can be read, and its end; None if it is damaged or cut short."""
+    inflater, parts, size = zlib.decompressobj(31), [], MEMBER_PART
+    while not inflater.eof and at < len(data):
+        before = inflater.copy()
+        try:
+            parts.append(inflater.decompress(data[at : at + size]))
+        except zlib.error:
+            if size == 1:
+                break
+            # Byte by byte, everything before the damage comes out.
+            inflater, size = before, 1
+            continue
+        at = min(at + size, len(data))
+    return b"".join(parts), at - len(inflater.unused_data) if inflater.eof else None
+
+
+def _packed_end(data: bytes, at: int, size: int) -> int:
+    """Where the first ``size`` bytes of the content of the gzip member at ``at`` end in ``data``."""
+    inflater = zlib.decompressobj(31)
+    inflater.decompress(memoryview(data)[at:], size)
+    return len(data) - len(inflater.unconsumed_tail or inflater.unused_data)
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict | None, bytes]]:
+    """(start, stop, header fields, payload) of each record, and (start, stop, None, b"") of each gap between.
+
+    What stands in a gzip member has the place of the member.  Of a member that
+    is damaged or cut short, that is the part up to its last whole record.
+    Without ``packed``, gzip members are not looked for.
+    """
     at = gap = 0
     while at < len(data):
-        found = []
-        if data.startswith(MEMBER, at):
-            if member := _member(data, at):
-                content, stop = member
-                inner = 0
-                while record := _record(content, inner):
-                    inner = record[0]
-                    found.append(record[1:])
-                if inner < len(content):
-                    found = []
+        stop, found = None, iter(())
+        if packed and data.startswith(MEMBER, at):
+            content, stop = _member(data, at)
+            if stop is None:
+                size = max((end for _, end, fields, _ in salvage(content, False) if fields is not None), default=0)
+                content, stop = content[:size], _packed_end(data, at, size) if size else None
+            # A member without any record is a gap like other damage.
+            found = (row[2:] for row in salvage(content, False) if row[2] is not None or row[1] - row[0] < len(content))
         elif record := _record(data, at):
-            stop, found = record[0], [record[1:]]
-        if found:
+            stop, found = record[0], iter([record[1:]])
+        if first := next(found, None):
             if gap < at:
                 yield gap, at, None, b""
-            yield from ((at, stop, *record) for record in found)
-            at = gap = stop
-        else:
+            yield at, stop, *first
+            yield from ((at, stop, *row) for row in found)
+            gap = stop
+        if stop is None:
             version = VERSION.search(data, at + 1)
-            nexts = [p for p in (version.start() if version else -1, data.find(MEMBER, at + 1)) if p >= 0]
-            at = min(nexts, default=len(data))
+            nexts = [p for p in (version.start() if version else -1, data.find(MEMBER, at + 1) if packed else -1) if p >= 0]
+            stop = min(nexts, default=len(data))
+        at = stop
     if gap < len(data):
         yield gap, len(data), None, b""
 
@@ -149,7 +166,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
 def read_archives(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
     """Every record of the archives below ``path``, and every gap as a row of type "quarantined".
 
-    ``at`` and ``bytes`` say where a row stands in its file.  Size and digest
+    ``at`` and ``bytes`` say where a row stands in its file; all rows from one
+    gzip member have the member's place.  Size and digest
     are those of the whole payload, also for revisits, which don't repeat it.
     Each file is read by one task.
     """

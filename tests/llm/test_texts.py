@@ -181,3 +181,21 @@ def test_damaged_archives_are_salvaged(spark, tmp_path, pack):
     gaps = [(r.at, r.bytes) for r in rows if r.type == "quarantined"]
     assert [size for _, size in gaps] == [len(damaged), len(good[3]) - 40, 7]
     assert sum(r.bytes for r in rows) == len(archive)
+
+
+def test_one_damaged_record_does_not_cost_its_gzip_member(spark, tmp_path):
+    # Made up for the test: archives of one member, with a record overwritten, cut short, and overwritten after packing.
+    good = [record(f"page {i} " + " ".join(str(j * j * (i + 7)) for j in range(2000))) for i in range(6)]
+    whole = gzip.compress(b"".join([*good[:2], good[2][:150] + bytes(20) + good[2][170:], *good[3:]]))
+    packed = gzip.compress(b"".join(good))
+    at = len(packed) * 3 // 4
+    archives = {"a": whole, "b": packed[:at] + gzip.compress(good[0]), "c": packed[:at] + b"\xff" * 200 + packed[at + 200 :]}
+    for name, archive in archives.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(archive)
+    found = {name: [] for name in archives}
+    for r in warc.read_archives(spark, str(tmp_path), with_payload=True).collect():
+        found[r.file[-9]].append((r.payload or b"gap")[:6].decode())
+    pages = [f"page {i}" for i in range(6)]
+    assert found["a"] == [*pages[:2], "gap", *pages[3:]]
+    assert found["b"] == [*pages[:4], "gap", "page 0"]
+    assert found["c"] == [*pages[:4], "gap"]
