@@ -156,7 +156,8 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """
     if length > OFFSETS:
         raise ValueError(f"length must be at most {OFFSETS}")
-    parsed = store(_parse(docs, length), "phrases").withColumn("piece", F.monotonically_increasing_id())
+    # Stored with the phrases, the numbers are the same each time they are read.
+    parsed = store(_parse(docs, length).withColumn("piece", F.monotonically_increasing_id()), "phrases")
     judged = _judged(parsed, "trigger", ["doc_key", "start", "starts", "ahead"])
     span = lambda first, last: F.struct(first.alias("first"), last.alias("last")).alias("span")
     wholly = judged.where("whole").select("doc_key", span(F.col("start"), F.col("start") + F.col("starts") - 1))

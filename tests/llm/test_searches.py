@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from flowrisk.llm import decontamination, licences, queries, repeated_bytes, simhash, top_k
+from flowrisk.llm import common, decontamination, licences, queries, repeated_bytes, simhash, top_k
 from flowrisk.llm.common import read
 from tests.llm.conftest import ODD_ROWS
 
@@ -190,6 +190,24 @@ def test_repeated_strings_in_periodic_and_segmented_texts(spark, monkeypatch):
     assert found == plain_removal({i: t.encode() for i, t in texts.items()} | {8: b""}, 64)
 
 
+def test_repeated_strings_when_files_are_dealt_anew_between_reads(spark, monkeypatch):
+    def store(df, name):
+        if name == "judged-pieces":
+            spark.conf.set("spark.sql.files.minPartitionNum", 1)
+        return common.store(df, name)
+
+    monkeypatch.setattr(repeated_bytes, "store", store)
+    passage = "".join(chr(97 + i * i * i % 25) for i in range(300))
+    texts = {i: f"{i * 7919} {passage[i * 5 : 200 + i * 9]} {i * 104729}" for i in range(10)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(8)
+    try:
+        rows = repeated_bytes.remove_repeated_strings(docs, 64).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows}
+    assert found == plain_removal({i: t.encode() for i, t in texts.items()}, 64)
+
+
 def test_repeated_strings_of_odd_rows(spark, odd_docs):
     rows = repeated_bytes.remove_repeated_strings(odd_docs, 400).collect()
     assert Counter((r.doc_id, r.n_removed) for r in rows) == {(1, 0): 1, (2, 0): 1, (3, 0): 1, (4, 0): 2, (None, 0): 1, (5, 5000): 1, (6, 0): 1}
