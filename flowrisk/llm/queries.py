@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrisk.llm import (
+    alignment,
+    byte_bpe,
     decontamination,
     language_model,
     licences,
     line_dedup,
+    packing,
+    ranked_search,
     repeated_bytes,
     sentencepiece,
     simhash,
@@ -110,3 +114,34 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read(spark, data_dir, "embeddings").where(top_k.usable(F.col("embedding")))
     vectors = rows.select("vec_id", top_k.whole_numbers(F.col("embedding")).alias("vector"))
     return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by the words they share."""
+    return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """All documents' tokens in sequences of 1024: each piece's place, with a checksum in place of its ids."""
+    vocabulary_path = vocabulary_path or byte_bpe.default_vocabulary()
+    pieces = packing.pack(read(spark, data_dir, "documents"), vocabulary_path, capacity=1024)
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / packing.WIDTH).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, vocabulary_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """How two tokenizers' ids for each document line up, with a digest in place of the groups."""
+    vocabulary_path = vocabulary_path or byte_bpe.default_vocabulary()
+    model_path = model_path or sentencepiece.default_model()
+    rows = alignment.align(read(spark, data_dir, "documents"), vocabulary_path, model_path)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    return alignment.link_support(rows.withColumn("groups_sha256", digest).drop("groups"))
