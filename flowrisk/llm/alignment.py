@@ -14,6 +14,7 @@ documents needs come back to it, so no task holds the pairs of the whole corpus.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -51,9 +52,16 @@ def aligned(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[
     groups, links, a, b = [], [], 0, 0
     for end in sorted(a_at.keys() & b_at.keys()):
         a_stop, b_stop = a_at[end], b_at[end]
-        a_part, b_part = a_ids[a:a_stop], b_ids[b:b_stop]
-        groups.append(f"{','.join(map(str, a_part))}|{','.join(map(str, b_part))}")
-        links += linked(a_part, a_ends[a:a_stop], b_part, b_ends[b:b_stop])
+        if a_stop == a + 1 and b_stop == b + 1:
+            groups.append(f"{a_ids[a]}|{b_ids[b]}")
+            links.append(a_ids[a] << ID_BITS | b_ids[b])
+        else:
+            a_part, b_part = a_ids[a:a_stop], b_ids[b:b_stop]
+            groups.append(f"{','.join(map(str, a_part))}|{','.join(map(str, b_part))}")
+            if len(a_part) == 1 or len(b_part) == 1:
+                links += [i << ID_BITS | j for i in a_part for j in b_part]
+            else:
+                links += linked(a_part, a_ends[a:a_stop], b_part, b_ends[b:b_stop])
         a, b = a_stop, b_stop
     return groups, links
 
@@ -65,7 +73,8 @@ class Aligner:
         self.first = encoding_of(vocabulary)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = range(self.second.vocab_size())
-        self.bytes = [
+        self.a_bytes = {self.first.encode_single_token(b): b for b in self.first.token_byte_values()}
+        self.b_bytes = [
             bytes([int(self.second.id_to_piece(i)[3:-1], 16)]) if self.second.is_byte(i)
             else self.second.id_to_piece(i).replace(SPACE, " ").encode()
             for i in pieces
@@ -74,12 +83,12 @@ class Aligner:
 
     def _align(self, word: str, b_ids: list[int]) -> tuple[int, int, str, int, bytes] | None:
         a_ids = self.first.encode_ordinary(word)
-        a_bytes = self.first.decode_tokens_bytes(a_ids)
-        b_bytes = [self.bytes[i] for i in b_ids]
+        a_bytes = [self.a_bytes[i] for i in a_ids]
+        b_bytes = [self.b_bytes[i] for i in b_ids]
         if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
             return None
         groups, links = aligned(a_ids, [*accumulate(map(len, a_bytes))], b_ids, [*accumulate(map(len, b_bytes))])
-        return len(a_ids), len(b_ids), ";".join(groups), len(groups), np.array(links, np.int64).tobytes()
+        return len(a_ids), len(b_ids), ";".join(groups), len(groups), array("q", links).tobytes()
 
     def align(self, texts: list[str]) -> list[list[tuple] | None]:
         """For each text its aligned words; None if one of the tokenizers doesn't give the text back."""
