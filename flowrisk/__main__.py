@@ -3,6 +3,7 @@
     python -m flowrisk high_frequency_risk /data/warehouse
     python -m flowrisk currency_profile /data/warehouse --output /data/out/currencies --format csv
     python -m flowrisk tail_sensitivity /data/warehouse --set cutoff=2022-09-10
+    python -m flowrisk feed_to_risk_report /data/landing --set output_dir=/data/report --set cutoff=2022-09-10
 
 The session is built from the usual spark-submit settings; set
 ``spark.checkpoint.dir`` to a folder the whole cluster shares.
@@ -15,9 +16,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from flowrisk.plans import approx, checks, comparisons, loads, network, profiles, report, risk, storage, streams, tiles
+from flowrisk.plans import (
+    approx, cases, checks, comparisons, forwarding, full_run, loads, network, profiles, report, risk, storage, streams, ties, tiles, typed_table,
+)
 
-MODULES = [risk, tiles, checks, profiles, report, loads, storage, streams, approx, network, comparisons]
+MODULES = [
+    risk, tiles, checks, profiles, report, loads, storage, streams, approx, network, comparisons, ties, typed_table, cases, forwarding, full_run,
+]
 
 
 def jobs() -> dict:
@@ -33,6 +38,16 @@ def jobs() -> dict:
     return found
 
 
+def setting(text: str) -> int | float | str:
+    """A job parameter as a number if it is written as one."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            continue
+    return text
+
+
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m flowrisk", description=__doc__.splitlines()[0])
@@ -43,8 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as n or cutoff")
     args = parser.parse_args(argv)
-    settings = dict(part.split("=", 1) for part in args.set)
-    settings = {name: int(value) if value.isdigit() else value for name, value in settings.items()}
+    settings = {name: setting(value) for name, value in (part.split("=", 1) for part in args.set)}
     spark = SparkSession.builder.appName(f"flowrisk-{args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir, **settings)
     if args.output:

@@ -41,3 +41,16 @@ def period_label(cutoff=DEFAULT_CUTOFF, time_col: str = "transaction_time") -> C
         F.when(in_main_period(cutoff, time_col), F.lit("main"))
         .when(in_tail(cutoff, time_col), F.lit("tail"))
     )
+
+
+def whole_minutes(later: str, earlier: str) -> Column:
+    """Whole minutes from one wall-clock time to a later one, rounded down."""
+    parts = (("DAY", 1440), ("HOUR", 60), ("MINUTE", 1))
+    return F.expr(" + ".join(f"extract({part} FROM {later} - {earlier}) * {n}L" for part, n in parts))
+
+
+def microseconds(time: str) -> Column:
+    """A wall-clock time as microseconds since 1970, whatever the session's time zone."""
+    parts = (("DAY", 86_400_000_000), ("HOUR", 3_600_000_000), ("MINUTE", 60_000_000), ("SECOND", 1_000_000))
+    since = f"{time} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return F.expr(" + ".join(f"CAST(extract({part} FROM {since}) * {n}L AS BIGINT)" for part, n in parts))

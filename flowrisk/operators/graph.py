@@ -104,3 +104,38 @@ def reach_downstream(seeds: DataFrame, edges: DataFrame, max_hops: int) -> DataF
         reached = materialize(reached.unionByName(fresh.withColumn("hops", F.lit(hop))))
         frontier = fresh
     return reached
+
+
+def closed_loops(links: DataFrame) -> DataFrame:
+    """(node, loops_of_two, loops_of_three) for every node on a loop of directed ``links`` (src, dst).
+
+    A loop of three counts once for each node on it, and once for each direction
+    in which it can be followed.  Three linked nodes are found at the one with
+    the fewest neighbours, from which there are never more than about the
+    square root of all links to look at, so a hub costs no more than others.
+    """
+    forth, back = F.col("src") < F.col("dst"), F.col("src") > F.col("dst")
+    pairs = links.where(forth | back).groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    pairs = materialize(pairs.agg(F.max(forth).alias("forth"), F.max(back).alias("back")))
+    twos = pairs.where("forth and back").select(F.explode(F.array("a", "b")).alias("node"), F.lit(1).alias("two"), F.lit(0).alias("three"))
+
+    neighbours = materialize(_both_ways(pairs).groupBy(F.col("u").alias("node")).agg(F.count("*").alias("n")))
+    known = neighbours.count()
+    sized = pairs
+    for end in ("a", "b"):
+        sizes = neighbours.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"))
+        sized = join_on_keys(sized, sizes, [end], right_rows=known)
+    a_is_low = F.struct("n_a", "a") < F.struct("n_b", "b")
+    pick = lambda if_low, if_high, name: F.when(a_is_low, F.col(if_low)).otherwise(F.col(if_high)).alias(name)
+    # ``up`` and ``down``: whether money goes from the end with fewer neighbours to the other, and back.
+    steps = materialize(sized.select(pick("a", "b", "low"), pick("b", "a", "high"), pick("forth", "back", "up"), pick("back", "forth", "down")))
+    first = steps.select("low", *[F.col(c).alias(f"a_{c}") for c in ("up", "down")], F.col("high").alias("a"))
+    second = steps.select("low", *[F.col(c).alias(f"b_{c}") for c in ("up", "down")], F.col("high").alias("b"))
+    open_loops = first.join(second, "low").where("a < b and ((a_up and b_down) or (b_up and a_down))")
+    found = open_loops.join(pairs, ["a", "b"]).withColumn(
+        "three", F.expr("int(a_up and forth and b_down) + int(b_up and back and a_down)")
+    )
+    threes = found.where("three > 0").select(F.explode(F.array("low", "a", "b")).alias("node"), F.lit(0).alias("two"), "three")
+    return twos.unionByName(threes).groupBy("node").agg(
+        F.sum("two").alias("loops_of_two"), F.sum("three").alias("loops_of_three")
+    )

@@ -14,6 +14,8 @@ A file that lacks one of its two groups is set aside and listed by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,11 +132,18 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three analyses side by side: counts, baseline and top rates, lift."""
+    return side_by_side(
+        risk.large_transaction_risk(spark, data_dir), risk.high_frequency_risk(spark, data_dir), risk.tail_sensitivity(spark, data_dir)
+    )
+
+
+def side_by_side(large_payments: DataFrame, busy_senders: DataFrame, with_tail: DataFrame) -> DataFrame:
+    """One row for each of the three analyses; an analysis without one of its groups fails the job."""
     parts = [
-        _tag(risk.large_transaction_risk(spark, data_dir), "analysis", "large_transaction_risk", "amount_type")
+        _tag(large_payments, "analysis", "large_transaction_risk", "amount_type")
         .withColumn("group_type", F.when(F.col("group_type") == "large", "top").otherwise(F.col("group_type"))),
-        _tag(risk.high_frequency_risk(spark, data_dir), "analysis", "high_frequency_risk", "frequency_type"),
-        _tag(risk.tail_sensitivity(spark, data_dir), "analysis", "tail_sensitivity", "frequency_type"),
+        _tag(busy_senders, "analysis", "high_frequency_risk", "frequency_type"),
+        _tag(with_tail, "analysis", "tail_sensitivity", "frequency_type"),
     ]
     tagged = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn(
         "group_type", F.when(F.col("group_type") == "high_frequency", "top").otherwise(F.col("group_type"))
@@ -182,12 +191,14 @@ def _csv_lines(result: DataFrame, file_name: str) -> DataFrame:
 def risk_results_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three analyses as headered CSV files; return every written line."""
     folder = output_dir or scratch_location(spark, "risk-results")
-    lines = None
-    for stem, query in EXPORTS:
-        part = _csv_lines(query(spark, data_dir), f"{stem}.csv")
-        lines = part if lines is None else lines.unionByName(part)
-    write_result_lines(spark, lines, folder, [f"{stem}.csv" for stem, _ in EXPORTS])
-    return read_result_lines(spark, folder, [f"{stem}.csv" for stem, _ in EXPORTS])
+    return export_results(spark, {f"{stem}.csv": query(spark, data_dir) for stem, query in EXPORTS}, folder)
+
+
+def export_results(spark: SparkSession, results: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write each result as the headered CSV file of that name in ``folder``; return every written line."""
+    lines = reduce(DataFrame.unionByName, [_csv_lines(result, name) for name, result in results.items()])
+    write_result_lines(spark, lines, folder, [*results])
+    return read_result_lines(spark, folder, [*results])
 
 
 _SCAN_SQL = r"""

@@ -90,5 +90,9 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines", FEED_LINES_SCHEMA)
 
 
+def read_feed_relandings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_relandings", FEED_LINES_SCHEMA)
+
+
 def read_result_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "result_exports", RESULT_EXPORTS_SCHEMA)
