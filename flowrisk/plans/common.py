@@ -42,10 +42,11 @@ def timed_account_days(payments: DataFrame) -> DataFrame:
     return account_day_stats(payments.where(F.col("transaction_time").isNotNull()))
 
 
-def _totals(df: DataFrame, part: str, count_col: str | None, label_col: str) -> DataFrame:
+def _totals(df: DataFrame, part: str, count_col: str | None, label_col: str, rows_col: str | None) -> DataFrame:
     tx = F.count(F.lit(1)) if count_col is None else F.sum(count_col)
+    rows = F.count(F.lit(1)) if rows_col is None else F.coalesce(F.sum(rows_col), F.lit(0))
     return df.agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
+        rows.cast("long").alias("rows"),
         F.coalesce(tx.cast("long"), F.lit(0)).alias("tx"),
         F.coalesce(F.sum(F.col(label_col).cast("long")), F.lit(0)).alias("labelled"),
     ).withColumn("part", F.lit(part))
@@ -60,14 +61,16 @@ def two_group_split(
     count_col: str | None,
     label_col: str,
     row_count_col: str | None,
+    rows_col: str | None = None,
 ) -> DataFrame:
     """Two result rows, the top group then ``other`` (= all minus top), groups with rows only.
 
     ``count_col`` is summed into transaction_count (None counts rows);
-    ``row_count_col`` names a column for the number of rows in each group.
+    ``row_count_col`` names a column for the number of rows in each group;
+    ``rows_col`` says how many rows a row stands for, if they are added up already.
     """
-    both = _totals(all_rows, "all", count_col, label_col).unionByName(
-        _totals(top_rows, "top", count_col, label_col)
+    both = _totals(all_rows, "all", count_col, label_col, rows_col).unionByName(
+        _totals(top_rows, "top", count_col, label_col, rows_col)
     )
     one = both.agg(
         *[

@@ -15,12 +15,13 @@ under their names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowrisk.functions.calendar import DEFAULT_CUTOFF
 from flowrisk.operators.aggregates import account_day_stats as aggregate_account_days
-from flowrisk.operators.ranking import top_share
+from flowrisk.operators.joins import join_on_keys
+from flowrisk.operators.ranking import add_positions, top_share
 from flowrisk.operators.selection import smallest_rows
 from flowrisk.plans.common import (
     amount_order,
@@ -31,6 +32,7 @@ from flowrisk.plans.common import (
     tail_account_days,
     two_group_split,
 )
+from flowrisk.plans.storage import payments_from
 from flowrisk.session import materialize
 from flowrisk.sources.tables import ACCOUNT_DAY_COLUMNS, read_daily_sender_stats, read_payments
 
@@ -80,19 +82,37 @@ def amount_comparison(payments: DataFrame) -> DataFrame:
 def frequency_comparison(account_days: DataFrame, derived: bool = False) -> DataFrame:
     """Two rows: ``high_frequency`` and ``other`` account-days with counts and label rate.
 
-    ``derived`` marks account-days computed from payments in this plan; they
-    are stored once so the ranking passes do not aggregate payments again.
+    The busiest 1% of a day end at some number of payments.  Totals for each day
+    and number show where, so only account-days with exactly that number are
+    ranked, and account-days are read twice.  ``derived`` marks account-days
+    computed from payments in this plan; they are stored once for both passes.
     """
     if derived:
         account_days = materialize(account_days)
+    day, count = "transaction_date", "daily_transaction_count"
+    totals = account_days.groupBy(day, count).agg(F.count("*").alias("n"), F.sum("daily_laundering_count").alias("labels"))
+    busiest_first = Window.partitionBy(day).orderBy(F.col(count).desc_nulls_last())
+    totals = materialize(
+        totals.withColumn("payments", F.col("n") * F.col(count))
+        .withColumn("before", F.sum("n").over(busiest_first) - F.col("n"))
+        .withColumn("take", F.ceil(F.sum("n").over(Window.partitionBy(day)) / TOP_SHARE_DENOMINATOR) - F.col("before"))
+    )
+    cut = totals.where("take > 0 and take < n").select(day, count, "take")  # one row for each day at most
+    tied = add_positions(join_on_keys(account_days, cut, [day, count]), [day], frequency_order())
+    tied = tied.where(F.col("position") <= F.col("take"))
+    columns = ["n", "payments", "labels"]
+    top = totals.where("take >= n").select(columns).unionByName(
+        tied.select(F.lit(1).cast("long").alias("n"), F.col(count).alias("payments"), F.col("daily_laundering_count").alias("labels"))
+    )
     return two_group_split(
-        account_days,
-        busiest_account_days(account_days),
+        totals.select(columns),
+        top,
         type_col="frequency_type",
         top_name="high_frequency",
-        count_col="daily_transaction_count",
-        label_col="daily_laundering_count",
+        count_col="payments",
+        label_col="labels",
         row_count_col="account_day_count",
+        rows_col="n",
     )
 
 
@@ -114,11 +134,18 @@ def high_frequency_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency_comparison(read_daily_sender_stats(spark, data_dir))
 
 
-def tail_sensitivity(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """The high-frequency comparison over the stored summary plus the tail's account-days."""
+def tail_sensitivity(
+    spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, by_time_path: str | None = None
+) -> DataFrame:
+    """The high-frequency comparison over the stored summary plus the tail's account-days.
+
+    ``by_time_path`` names payments stored by ``layout_by_time``; then only the
+    folders of the tail's days are read.
+    """
     stored = read_daily_sender_stats(spark, data_dir)
+    payments = read_payments(spark, data_dir) if by_time_path is None else payments_from(spark, by_time_path, cutoff)
     # Only the tail is computed here; it is stored once, while the stored summary is simply rescanned.
-    tail = materialize(tail_account_days(read_payments(spark, data_dir), cutoff))
+    tail = materialize(tail_account_days(payments, cutoff))
     return frequency_comparison(stored.select(*ACCOUNT_DAY_COLUMNS).unionByName(tail))
 
 
