@@ -37,14 +37,33 @@ TOKEN = re.compile(r"[()]|[A-Za-z0-9.+\-]+")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # Identifiers that allow use in training data with no more than attribution.
 OPEN = frozenset("mit apache-2.0 bsd-2-clause bsd-3-clause isc zlib unlicense cc0-1.0 cc-by-4.0 0bsd".split())
+# Other identifiers that stand behind tags; a word that is none of all these ends an expression.
+RESTRICTED = frozenset(
+    """
+    afl-3.0 agpl-3.0 agpl-3.0-only agpl-3.0-or-later apache-1.1 artistic-2.0 bsd-4-clause bsl-1.0 busl-1.1
+    cc-by-2.0 cc-by-3.0 cc-by-nc-3.0 cc-by-nc-4.0 cc-by-nc-nd-4.0 cc-by-nc-sa-4.0 cc-by-nd-4.0 cc-by-sa-3.0 cc-by-sa-4.0
+    cddl-1.0 cddl-1.1 ecl-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 gfdl-1.3 gfdl-1.3-only gfdl-1.3-or-later
+    gpl-1.0 gpl-2.0 gpl-2.0+ gpl-2.0-only gpl-2.0-or-later gpl-3.0 gpl-3.0+ gpl-3.0-only gpl-3.0-or-later
+    lgpl-2.0 lgpl-2.0-only lgpl-2.0-or-later lgpl-2.1 lgpl-2.1+ lgpl-2.1-only lgpl-2.1-or-later
+    lgpl-3.0 lgpl-3.0+ lgpl-3.0-only lgpl-3.0-or-later mit-0 mpl-1.1 mpl-2.0 ms-pl ms-rl ncsa odbl-1.0 ofl-1.1
+    openssl osl-3.0 postgresql psf-2.0 python-2.0 ruby sspl-1.0 upl-1.0 vim w3c wtfpl x11 zpl-2.1
+    """.split()
+)
+OWN_TERMS = "licenseref-"  # begins identifiers of terms that only the document's source knows
+
+
+def _is_name(token: str, exception: bool) -> bool:
+    """Whether ``token`` names a licence or, behind ``with``, an exception."""
+    return "exception" in token if exception else token in OPEN or token in RESTRICTED or token.startswith(OWN_TERMS)
 
 
 def evaluate(expression: str, allowed: frozenset[str] = OPEN) -> tuple[bool, list[str]] | None:
     """Whether an expression of identifiers, and, or, with and brackets leaves an allowed choice; its identifiers.
 
     ``with`` binds closest and adds an exception, which only widens what the
-    licence on its left allows; then ``and``, then ``or``.  Text after the last
-    complete part is ignored; None if there is no valid start.
+    licence on its left allows; then ``and``, then ``or``.  The expression ends
+    before the first word that has no place in it, and an operator left without
+    its right side is ignored; None if there is no valid start.
     """
     values: list[bool] = []
     operators: list[str] = []
@@ -58,7 +77,7 @@ def evaluate(expression: str, allowed: frozenset[str] = OPEN) -> tuple[bool, lis
     for token in map(str.lower, TOKEN.findall(expression)):
         if operand_next and token == "(":
             operators.append(token)
-        elif operand_next and token not in PRECEDENCE and token != ")":
+        elif operand_next and _is_name(token, exception=bool(operators) and operators[-1] == "with"):
             values.append(token in allowed)
             if not operators or operators[-1] != "with":
                 names.append(token)
@@ -111,7 +130,7 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str], notices: Mapping[
     def scan(text: bytes) -> tuple:
         words = words_of(text)
         line = f" {b' '.join(words).decode()} "
-        starts, base, labels, choices, at, n = [], set(), set(), [], 0, 0
+        starts, base, labels, choices, at, n = [], set(), set(), None, 0, 0
         for end, phrase in automaton.iter(line):
             start = end - len(phrase) - 1
             if phrase in phrases:
@@ -121,7 +140,7 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str], notices: Mapping[
                 base.add(phrases[phrase])
             if phrase in notices:
                 labels.add(notices[phrase])
-            if phrase == TAG and not choices:
+            if phrase == TAG and choices is None:  # one search finds all tags of the text
                 choices = [e for m in TAG_LINE.finditer(text.decode()) if (e := evaluate(m[1]))]
                 labels.update(name for _, names in choices for name in names)
         labels |= base

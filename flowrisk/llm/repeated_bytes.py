@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowrisk.llm.common import document_key, store
@@ -34,6 +34,7 @@ PLACE_BITS = 20
 SEGMENT = 1 << PLACE_BITS  # string starts handled at a time
 BLOCK = 8  # strings in a block, a power of two
 OFFSETS = 1 << 9  # more than a phrase has strings, a power of two
+PHRASE_BITS = 26  # a task can number 2 ** 26 phrases, those of about 9 GB of text
 BYTE_VALUES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
 
 
@@ -113,6 +114,16 @@ def _judged(pieces: DataFrame, common: str, columns: list[str]) -> DataFrame:
     return store(judged.select("piece", *columns, *flags).where("whole or open"), "judged-pieces")
 
 
+def phrase_number(row_id: Column) -> Column:
+    """A phrase's number, from Spark's row id, with room left for the place of a block in it.
+
+    Spark keeps 33 bits for the rows of a task; with fewer, 2 ** 24 tasks fit.
+    """
+    task, row = F.shiftright(row_id, 33), row_id.bitwiseAND(F.lit((1 << 33) - 1))
+    too_many = F.raise_error(F.lit(f"more than {1 << PHRASE_BITS} phrases in one task; read the texts in smaller splits"))
+    return F.when(row < 1 << PHRASE_BITS, F.shiftleft(task, PHRASE_BITS) + row).otherwise(too_many)
+
+
 def _edge_texts(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """``edges`` (doc_key, piece, start, starts, ahead, whole) with ``bytes``, the text of each."""
     by_document = edges.groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "starts", "ahead", "whole")).alias("edges"))
@@ -157,7 +168,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     if length > OFFSETS:
         raise ValueError(f"length must be at most {OFFSETS}")
     # Stored with the phrases, the numbers are the same each time they are read.
-    parsed = store(_parse(docs, length).withColumn("piece", F.monotonically_increasing_id()), "phrases")
+    parsed = store(_parse(docs, length).withColumn("piece", phrase_number(F.monotonically_increasing_id())), "phrases")
     judged = _judged(parsed, "trigger", ["doc_key", "start", "starts", "ahead"])
     span = lambda first, last: F.struct(first.alias("first"), last.alias("last")).alias("span")
     wholly = judged.where("whole").select("doc_key", span(F.col("start"), F.col("start") + F.col("starts") - 1))

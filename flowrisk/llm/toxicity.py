@@ -30,8 +30,8 @@ LOOK_ALIKE = dict(zip("авеикмнорстухіјѕԁɡαβεικνορτυ
 SUBSTITUTES = dict(zip("013457@$", "oieastas"))
 STEM_LETTERS = (4, 5, 6)  # beginnings of words that may become lexicon entries
 TRAINING_ROWS = 20_000  # labelled rows the lexicon is learned from
-MIN_TOXIC_ROWS = 5  # entries must occur in at least so many toxic rows
-MIN_ODDS = 20.0  # and be at least so many times as common there as in other rows
+MIN_ODDS = 20.0  # entries must be at least so many times as common in toxic rows as in others
+CHANCE_ENTRIES = 0.05  # share of entries that may be there by chance
 THRESHOLD = 0.3
 
 
@@ -121,6 +121,20 @@ def _counted(rows: DataFrame, extractor: Callable[[], Callable[[list[str]], set[
     return counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def fewest_rows(counts: pd.DataFrame, share: float) -> int:
+    """In how many toxic rows an entry must occur, so that few entries are there by chance.
+
+    ``counts`` has, for each number of ``rows``, how many features occur in so
+    many rows and how many of them are ``found``: all but only in toxic ones.
+    If toxic rows are a ``share`` of all, chance alone puts a feature of n rows
+    into toxic rows only with probability share ** n.
+    """
+    counts = counts.sort_values("rows", ascending=False)
+    by_chance = (counts["features"] * share ** counts["rows"]).cumsum()
+    enough = counts["rows"][by_chance <= CHANCE_ENTRIES * counts["found"].cumsum()]
+    return int(enough.min()) if len(enough) else int(max(counts["rows"], default=0)) + 1
+
+
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve, by Newton's method with a small penalty on both."""
     design, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
@@ -135,8 +149,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """Learn entries, exceptions and the curve from the texts of ``docs`` and the marks in ``labels``.
 
     ``labels`` has doc_id and toxic (0 or 1; other rows are left out).  About
-    ``rows`` of them are used at most, taken by a hash of doc_id.  Without toxic
-    rows the lexicon is empty and every score is 0.
+    ``rows`` of them are used at most, taken by a hash of doc_id; their texts also
+    bound the number of entries and exceptions.  Without toxic rows the lexicon
+    is empty and every score is 0.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, rows / max(1, labels.count()))
@@ -152,8 +167,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
     share_of = lambda column, rows: (F.col(column) + F.lit(0.5)) / F.lit(float(rows + 1))
     odds = share_of("toxic", sizes[1]) / share_of("clean", sizes.get(0, 0))
-    chosen = _counted(sample, entries).where(F.col("toxic") >= MIN_TOXIC_ROWS).withColumn("odds", odds)
-    chosen = chosen.where(F.col("odds") >= MIN_ODDS).orderBy(F.desc("toxic"), "feature").limit(10_000).toPandas()
+    counted = store(_counted(sample, entries).withColumn("odds", odds), "toxicity-features")
+    # One row for each number of rows that a feature can occur in.
+    found = F.count(F.when((F.col("odds") >= MIN_ODDS) & (F.col("toxic") > F.col("clean")), 1)).alias("found")
+    spread = counted.groupBy((F.col("toxic") + F.col("clean")).alias("rows")).agg(F.count("*").alias("features"), found)
+    least = fewest_rows(spread.toPandas(), sizes[1] / sum(sizes.values()))
+    chosen = counted.where((F.col("toxic") >= least) & (F.col("odds") >= MIN_ODDS)).toPandas()
     weights: dict[str, float] = {}
     for entry, weight in sorted(zip(chosen["feature"], np.log(chosen["odds"])), key=lambda e: len(e[0].rstrip())):
         if not any(f" {entry.strip()[:n]}" in weights for n in STEM_LETTERS):  # a shorter beginning covers it
@@ -165,7 +184,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         automaton = found.automaton()
         return lambda words: {pair for _, *both in matches(automaton, words) for pair in both if pair}
 
-    harmless = _counted(sample, pairs).where(f"clean >= {MIN_TOXIC_ROWS} and toxic = 0").orderBy(F.desc("clean"), "feature").limit(10_000)
+    harmless = _counted(sample, pairs).where(f"clean >= {least} and toxic = 0")
     exceptions = frozenset(r.feature for r in harmless.toLocalIterator())
     seen = sample.select("toxic", text_weight(Lexicon(weights, exceptions)).alias("weight")).toPandas()
     slope, offset = _logistic(seen["weight"].to_numpy(), seen["toxic"].to_numpy())

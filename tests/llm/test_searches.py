@@ -143,7 +143,8 @@ def test_licence_phrases_match_looking_at_every_word(spark, folder):
         ("MIT OR GPL-2.0 AND GPL-3.0", (True, ["mit", "gpl-2.0", "gpl-3.0"])),
         ("(MIT OR GPL-2.0) AND GPL-3.0", (False, ["mit", "gpl-2.0", "gpl-3.0"])),
         ("GPL-2.0 WITH Classpath-exception-2.0 OR ISC", (True, ["gpl-2.0", "isc"])),
-        ("MIT and more words", (False, ["mit", "more"])),
+        ("MIT and more words", (True, ["mit"])),
+        ("GPL-2.0 AND LicenseRef-House-Terms", (False, ["gpl-2.0", "licenseref-house-terms"])),
         ("MIT OR", (True, ["mit"])),
         ("((MIT", (True, ["mit"])),
         (") OR", None),
@@ -241,3 +242,30 @@ def test_nearest_of_ties_large_numbers_and_few_rows(spark, monkeypatch):
     few = frame.where("vec_id < 2")
     assert top_k.top_k(few, few, 4).count() == 2
     assert top_k.top_k(frame, frame.limit(0), 4).isEmpty()
+
+
+def test_only_passages_of_the_full_length_are_removed(spark):
+    # Made up for the test: passages of 399 and 400 bytes that two documents share, and a document of its own.
+    passage = "".join(chr(97 + i * i % 23) + chr(97 + i % 19) for i in range(200))
+    texts = [f"{i}a {passage[: n - 4]} z{i}" for i, n in enumerate((399, 399, 400, 400))] + ["nothing like it " * 3]
+    texts[0], texts[1] = texts[0].upper(), texts[1].upper()
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in repeated_bytes.remove_repeated_strings(docs, 400).collect()}
+    assert found == {0: 0, 1: 0, 2: 400, 3: 400, 4: 0}
+
+
+def test_phrase_numbers_leave_room_for_blocks(spark):
+    task, row = (1 << 24) - 1, (1 << repeated_bytes.PHRASE_BITS) - 1
+    ids = spark.createDataFrame([((task << 33) + row,), (row,), (1 << 33,)], "id long")
+    numbers = [r.n for r in ids.select(repeated_bytes.phrase_number(F.col("id")).alias("n")).collect()]
+    assert len({*numbers}) == 3
+    assert max(numbers) * repeated_bytes.OFFSETS * 2 * repeated_bytes.BLOCK < 1 << 63
+    with pytest.raises(Exception, match="smaller splits"):
+        ids.select(repeated_bytes.phrase_number(F.col("id") + 1)).collect()
+
+
+def test_many_tags_and_words_behind_them(spark):
+    many = "SPDX-License-Identifier: see file " * 20_000
+    rows = [(1, "SPDX-License-Identifier: MIT and this file is"), (2, many), (3, f"{many}\nSPDX-License-Identifier: Apache-2.0")]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), {}).collect()
+    assert {r.doc_id: (r.labels, r.open) for r in found} == {1: (["mit"], True), 2: ([], None), 3: (["apache-2.0"], True)}

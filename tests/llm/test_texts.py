@@ -10,9 +10,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowrisk.llm import language_model, line_dedup, queries, sentencepiece, toxicity, warc
 from flowrisk.llm.common import read
+from tests.conftest import data_dir
 from tests.llm.conftest import ODD_ROWS
 
 MODEL = sentencepiece.default_model()
@@ -101,6 +103,14 @@ def test_folding_exceptions_and_length(spark):
     assert weigh("clown " + "word " * 500) < weigh("clown " + "word " * 5)
 
 
+def test_few_labels_still_tell_toxic_documents(spark):
+    folder = data_dir("sf0.001")
+    scored = queries.toxicity_scores(spark, folder).join(read(spark, folder, "labels"), "doc_id")
+    mean = {(r.held_out, r.toxic): r.mean for r in scored.groupBy("held_out", "toxic").agg(F.avg("score").alias("mean")).collect()}
+    assert mean[False, 1] > 2 * mean[False, 0] and mean[True, 1] > 2 * mean[True, 0]
+    assert scored.where("toxic = 0 and predicted = 1").isEmpty()
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (4, None), (99, 1), (4, 5)], "doc_id long, toxic int")
     for marks in (labels, labels.limit(0)):
