@@ -17,11 +17,13 @@ import inspect
 from pyspark.sql import SparkSession
 
 from flowrisk.plans import (
-    approx, cases, checks, comparisons, forwarding, full_run, loads, network, profiles, report, risk, storage, streams, ties, tiles, typed_table,
+    approx, balances, cases, certainty, checks, comparisons, forwarding, full_run, history, loads, network, profiles, report, risk, signs, storage,
+    streams, ties, tiles, typed_table,
 )
 
 MODULES = [
     risk, tiles, checks, profiles, report, loads, storage, streams, approx, network, comparisons, ties, typed_table, cases, forwarding, full_run,
+    history, balances, signs, certainty,
 ]
 
 

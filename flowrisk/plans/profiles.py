@@ -89,24 +89,30 @@ def label_rate_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_bank.withColumn("laundering_rate_pct", percent("laundering_count", "transaction_count"))
 
 
-def cross_currency_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label rate of payments received in another currency than paid, against the rest."""
-    payments = read_payments(spark, data_dir)
-    kind = (
+def currency_type() -> F.Column:
+    """Whether a payment is received in the currency it was paid in; unknown if either is missing."""
+    return (
         F.when(~_both("receiving_currency", "payment_currency"), F.lit("unknown"))
         .when(F.col("receiving_currency") == F.col("payment_currency"), F.lit("same_currency"))
         .otherwise(F.lit("cross_currency"))
     )
-    return label_rate(payments, [kind.alias("currency_type")])
 
 
-def self_transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label rate of payments an account sends to itself, against payments to others."""
-    payments = read_payments(spark, data_dir)
+def transfer_type() -> F.Column:
+    """Whether an account pays itself; unknown if a part of either account is missing."""
     known = _both("from_bank", "from_account") & _both("to_bank", "to_account")
     same = (F.col("from_bank") == F.col("to_bank")) & (F.col("from_account") == F.col("to_account"))
-    kind = F.when(~known, F.lit("unknown")).when(same, F.lit("self")).otherwise(F.lit("other"))
-    return label_rate(payments, [kind.alias("transfer_type")])
+    return F.when(~known, F.lit("unknown")).when(same, F.lit("self")).otherwise(F.lit("other"))
+
+
+def cross_currency_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label rate of payments received in another currency than paid, against the rest."""
+    return label_rate(read_payments(spark, data_dir), [currency_type().alias("currency_type")])
+
+
+def self_transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label rate of payments an account sends to itself, against payments to others."""
+    return label_rate(read_payments(spark, data_dir), [transfer_type().alias("transfer_type")])
 
 
 def currency_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
