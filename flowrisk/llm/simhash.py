@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowrisk.llm.common import blocks_of, store
+from flowrisk.llm.common import blocks_of, document_key, store
 from flowrisk.operators.graph import connected_components
 
 SEGMENTS = 16
@@ -127,11 +127,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose doc_id names their group of near duplicates.
+    """One row of each group of near duplicates: that with the smallest doc_id, whole rows loaded twice included.
 
-    Rows that repeat that doc_id stay too, as do rows of a group without any id.
+    A row without a doc_id stays only if no row of its group has one.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("row.*")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", document_key().alias("key"))
+    groups = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = groups.where("doc_id.key = component_id.key").select("doc_id.key").distinct()
+    # Repeated rows shrink to one in each task before any text is shuffled.
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(kept, "key", "left_semi").select("row.*")

@@ -65,8 +65,16 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert found == {(1, 1): 1, (2, 1): 1, (3, 1): 1, (4, 4): 2, (None, None): 1, (5, 5): 1, (6, 6): 1}
     kept = simhash.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert Counter(r.doc_id for r in kept.collect()) == {1: 1, 4: 2, None: 1, 5: 1, 6: 1}
+    assert Counter(r.doc_id for r in kept.collect()) == {1: 1, 4: 1, None: 1, 5: 1, 6: 1}
     assert simhash.near_duplicates(odd_docs.limit(0)).isEmpty()
+    assert simhash.keep_one_of_each(odd_docs.limit(0)).isEmpty()
+
+
+def test_one_row_of_each_group_stays(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(30)) for w in ("north", "south", "west"))
+    rows = [(1, first), (1, first), (2, first), (None, first), (None, second), (None, second), (None, third), (3, third), (1, third)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == {(1, first): 1, (None, second): 1, (1, third): 1}
 
 
 def plain_contamination(docs: dict, items: list, n: int) -> dict:
