@@ -6,11 +6,13 @@ scores the document: in fluent text words follow from those around them, in
 noise and in shuffled words they don't.
 
 Documents are encoded once and mixed, so that each task has a fair share of
-every kind of text.  Training goes in rounds: each task improves the present
-weights on its documents, and the results are averaged, weighted by the number
-of tokens.  A token's probability is that of its class times its share of the
-class; tokens of like frequency form a class.  Both add up to 1, and no
-position needs a value for every token there is.
+every kind of text.  They are dealt over the rounds of training, so that each
+document is trained on once, whatever the size of the corpus.  In a round each
+task improves the present weights on its documents, and the results are
+averaged, weighted by the number of tokens.  A token's probability is that of
+its class times its share of the class.  Frequent tokens are classes of their
+own, the others share a few growing ones.  Both add up to 1, and no position
+needs a value for every token there is.
 """
 
 from __future__ import annotations
@@ -29,13 +31,13 @@ from flowrisk.llm.common import store
 
 SIDE = 4  # tokens seen on each side
 PLACES = [p for p in range(2 * SIDE + 1) if p != SIDE]
-WIDTH = 16  # numbers that stand for a token in the window
-HIDDEN = 32
+WIDTH = 32  # numbers that stand for a token, and for a window
+FREQUENT = 32  # tokens that are classes of their own
 ROWS = 200  # texts handled at a time
 STEP = 8192  # most positions handled at a time
 STEPS = 1000  # steps that a pass over a small corpus is cut into
 ROUNDS = 4
-ROUND_TOKENS = 5_000_000  # larger corpora are dealt over the rounds
+BRANCHES = 16  # weights that a task averages
 TASK_TOKENS = 500_000  # fewer are not worth a task and the weights it returns
 LEARNING_RATE = 0.1
 
@@ -64,27 +66,29 @@ def vocabulary_of(counts: np.ndarray) -> Vocabulary:
     seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     ranks = np.full(len(counts), len(seen) + 1)
     ranks[seen] = np.arange(1, len(seen) + 1)
-    mass = np.cumsum(np.sqrt([*counts[seen], 1]))
-    classes = np.unique((mass / mass[-1] * np.sqrt(len(mass))).astype(int), return_inverse=True)[1]
-    starts = np.flatnonzero(np.diff(classes, prepend=-1, append=-1)) + 1
+    size = len(seen) + 1
+    # Each shared class is twice as large as the one before.
+    shared = FREQUENT * 2 ** np.arange(max(0, size // FREQUENT).bit_length()) + 1
+    starts = np.array([*range(1, min(FREQUENT, size) + 1), *shared[shared <= size], size + 1])
+    classes = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     return Vocabulary(ranks, np.concatenate([[0], classes]), starts, max(1, len(counts) - len(seen)))
 
 
 def new_weights(vocabulary: Vocabulary, seed: int = 0) -> Weights:
     random = np.random.default_rng(seed)
     size = len(vocabulary.classes)
-    shapes = {"tokens": (size, WIDTH), "window": (len(PLACES) * WIDTH + 1, HIDDEN)}
-    weights = {name: random.normal(0, 0.2, shape).astype(np.float32) for name, shape in shapes.items()}
-    # The last number of each row is added whatever the window holds.
+    # The last row of places is added whatever the window holds.
+    shapes = {"tokens": (0.3, size), "places": (0.5, len(PLACES) + 1)}
+    weights = {name: random.normal(0, spread, (n, WIDTH)).astype(np.float32) for name, (spread, n) in shapes.items()}
     outputs = {"classes": len(vocabulary.starts) - 1, "members": size}
-    return weights | {name: np.zeros((n, HIDDEN + 1), np.float32) for name, n in outputs.items()}
+    return weights | {name: np.zeros((n, WIDTH), np.float32) for name, n in outputs.items()}
 
 
 def encoded(docs: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, n_bytes, ids, turn) for each row of ``docs``, mixed; ``turn`` deals them over the rounds."""
+    """(doc_id, n_bytes, ids, turn) for each row of ``docs``, mixed; ``turn`` tells them apart."""
     sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
     ids = sentencepiece.encode(sized, model_path, keep=["doc_id", "n_bytes"])
-    return store(ids.hint("rebalance").withColumn("turn", F.monotonically_increasing_id() % ROUNDS), "document-tokens")
+    return store(ids.hint("rebalance").withColumn("turn", F.monotonically_increasing_id()), "document-tokens")
 
 
 def _streams(batch: pa.RecordBatch, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -100,12 +104,18 @@ def _streams(batch: pa.RecordBatch, ranks: np.ndarray) -> Iterator[tuple[np.ndar
 
 
 def _hidden(weights: Weights, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What the network makes of the window around each position, a 1 added, and the windows."""
-    tokens, size = weights["tokens"][around], len(around) - 2 * SIDE
-    windows = np.concatenate([*(tokens[p : p + size] for p in PLACES), np.ones((size, 1), np.float32)], 1)
-    hidden = np.ones((size, HIDDEN + 1), np.float32)
-    np.tanh(windows @ weights["window"], out=hidden[:, :-1])
-    return hidden, windows
+    """What the network makes of the window around each position, and the numbers of all tokens.
+
+    Each number is the sum of the neighbours' numbers, weighted by place, kept
+    within -1 and 1.  The last one is always 1.
+    """
+    tokens, places, size = weights["tokens"].take(around, 0), weights["places"], len(around) - 2 * SIDE
+    hidden = np.repeat(places[-1:], size, axis=0)
+    for place, p in zip(places, PLACES):
+        hidden += tokens[p : p + size] * place
+    np.clip(hidden, -1, 1, out=hidden)
+    hidden[:, -1] = 1
+    return hidden, tokens
 
 
 def _chances(hidden: np.ndarray, outputs: np.ndarray) -> np.ndarray:
@@ -142,7 +152,7 @@ def _improve(model: Model, stream: np.ndarray, squares: Weights, rate: float) ->
     held, classes, parts = _by_class(vocabulary, targets)
     if not len(held):
         return
-    every, windows = _hidden(weights, stream)
+    every, tokens = _hidden(weights, stream)
     hidden, targets = every[held], targets[held]
     error = _chances(hidden, weights["classes"])
     error[np.arange(len(held)), classes] -= 1
@@ -156,18 +166,17 @@ def _improve(model: Model, stream: np.ndarray, squares: Weights, rate: float) ->
         inner[own] += error @ weights["members"][ranks]
         step("members", ranks, error.T @ hidden[own])
 
-    back = np.zeros((len(every), HIDDEN), np.float32)
-    back[held] = (inner * (1 - hidden**2))[:, :-1]
-    around = back @ weights["window"][:-1].T
-    step("window", slice(None), windows.T @ back)
-    tokens = np.zeros((len(stream), WIDTH), np.float32)
-    for i, p in enumerate(PLACES):
-        tokens[p : p + len(around)] += around[:, i * WIDTH : (i + 1) * WIDTH]
-    # Numbers of 16 bits are sorted much faster; most vocabularies fit.
-    order = np.argsort(stream.astype(np.uint16) if len(vocabulary.classes) < 1 << 16 else stream, kind="stable")
-    ranks = stream[order]
-    first = np.flatnonzero(np.diff(ranks, prepend=-1))
-    step("tokens", ranks[first], np.add.reduceat(tokens[order], first, axis=0))
+    back = np.zeros_like(every)
+    back[held] = inner * (np.abs(hidden) < 1)
+    size, places, ones = len(back), weights["places"], np.ones(len(back), np.float32)
+    by_place = [ones @ (back * tokens[p : p + size]) for p in PLACES]
+    by_token = np.zeros_like(tokens)
+    for place, p in zip(places, PLACES):
+        by_token[p : p + size] += back * place
+    step("places", slice(None), np.stack([*by_place, ones @ back]))
+    present, index = np.unique(stream, return_inverse=True)
+    summed = [np.bincount(index, column, len(present)) for column in by_token.T]
+    step("tokens", present, np.stack(summed, 1).astype(np.float32))
 
 
 def _count(tokens: DataFrame, size: int) -> np.ndarray:
@@ -187,11 +196,10 @@ def _count(tokens: DataFrame, size: int) -> np.ndarray:
 
 
 def train(tokens: DataFrame, vocabulary_size: int, rounds: int = ROUNDS, seed: int = 0) -> Model:
-    """Fit the network to all ``tokens`` (ids, turn), in each round or, if there are many, over ``ROUNDS`` rounds."""
+    """Fit the network to all ``tokens`` (ids, turn), each row in one of the ``rounds``."""
     counts = _count(tokens, vocabulary_size)
     vocabulary, total = vocabulary_of(counts), int(counts.sum())
     weights = new_weights(vocabulary, seed)
-    turns = ROUNDS if total > ROUND_TOKENS else 1
     size = min(STEP, max(64, total // STEPS))
     schema = pa.schema([("total", pa.int64()), ("weights", pa.list_(pa.float32()))])
     columns = "total bigint, weights array<float>"
@@ -204,7 +212,7 @@ def train(tokens: DataFrame, vocabulary_size: int, rounds: int = ROUNDS, seed: i
         if total:
             yield pa.RecordBatch.from_pydict({"total": [total], "weights": [(summed / total).astype(np.float32)]}, schema)
 
-    for number in range(max(rounds, turns) if total else 0):
+    for number in range(rounds if total else 0):
         start = weights
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,11 +227,13 @@ def train(tokens: DataFrame, vocabulary_size: int, rounds: int = ROUNDS, seed: i
                 flat = np.concatenate([w.ravel() for w in own.weights.values()])
                 yield pa.RecordBatch.from_pydict({"total": [trained], "weights": [flat]}, schema)
 
-        share = tokens.where(F.col("turn") % turns == number % turns).select("ids")
-        share = share.coalesce(max(1, total // turns // TASK_TOKENS))
-        # The tasks' weights are averaged in a few tasks before the driver does the rest.
-        found = share.mapInArrow(improve, columns).repartition(8).mapInArrow(average, columns).toArrow().to_batches()
-        for result in average(iter(found)):
+        tasks = max(1, total // rounds // TASK_TOKENS)
+        found = tokens.where(F.col("turn") % rounds == number).select("ids").coalesce(tasks).mapInArrow(improve, columns)
+        # Averages of averages, until few are left for the driver.
+        while tasks > BRANCHES:
+            tasks = -(-tasks // BRANCHES)
+            found = found.repartition(tasks).mapInArrow(average, columns)
+        for result in average(iter(found.toArrow().to_batches())):
             parts = np.split(result["weights"][0].values.to_numpy(), np.cumsum([w.size for w in weights.values()])[:-1])
             weights = {name: part.reshape(w.shape) for (name, w), part in zip(start.items(), parts)}
     return Model(vocabulary, weights)

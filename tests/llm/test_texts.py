@@ -70,6 +70,26 @@ def test_language_model_prefers_text_to_shuffled_words(spark):
     assert all(found[i] > found[1000 + i] for i in range(30))
 
 
+def test_language_model_scores_equal_a_plain_computation():
+    draw = np.random.default_rng(5)
+    vocabulary = language_model.vocabulary_of(draw.integers(0, 9, 300))
+    weights = {name: draw.normal(0, 0.5, w.shape).astype(np.float32) for name, w in language_model.new_weights(vocabulary).items()}
+    ranks = [0] * 4 + [int(r) for r in draw.choice(vocabulary.ranks, 60)] + [0] * 4
+
+    def chance(at):
+        places = [at + d for d in (-4, -3, -2, -1, 1, 2, 3, 4)]
+        window = sum(weights["tokens"][ranks[p]] * w for p, w in zip(places, weights["places"])) + weights["places"][-1]
+        window = [*np.clip(window, -1, 1)[:-1], 1]
+        own = vocabulary.classes[ranks[at]]
+        classes = np.exp(weights["classes"] @ window)
+        members = np.exp(weights["members"] @ window)
+        share = members[ranks[at]] / members[vocabulary.starts[own] : vocabulary.starts[own + 1]].sum()
+        return classes[own] / classes.sum() * share / (vocabulary.unseen if ranks[at] == max(vocabulary.ranks) else 1)
+
+    found = language_model._log_chances(language_model.Model(vocabulary, weights), np.array(ranks))
+    assert np.allclose(found[4:-4], [np.log(chance(at)) for at in range(4, 64)], atol=1e-4)
+
+
 def test_language_model_of_odd_rows(spark, odd_docs, monkeypatch):
     rows = {(r.doc_id, r.n_bytes): r.score for r in language_model.score_corpus(odd_docs, rounds=1).collect()}
     assert rows[1, 0] is None and rows[2, 0] is None and rows[5, 5000] < 0
