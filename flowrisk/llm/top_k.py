@@ -3,7 +3,8 @@
 Queries are taken in blocks of bounded size.  Each block goes to every task,
 which multiplies it with one tile of vectors after another and keeps only the
 best few of each query; the tasks' short lists are merged in two steps, first
-in groups of tasks, then for each query.
+in groups of tasks, then for each query.  Each block's results are stored before
+the next block is read, so the driver holds one block at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,8 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, k: int) -> Callable[[Itera
             for at in range(0, batch.num_rows, TILE_ROWS):
                 tile = batch.slice(at, TILE_ROWS).sort_by("vec_id")
                 ids = tile["vec_id"].to_numpy(zero_copy_only=False)
+                if not pc.all(pc.equal(pc.list_value_length(tile["vector"]), queries.shape[1])).as_py():
+                    raise ValueError(f"vectors must have {queries.shape[1]} components, like the queries")
                 rows = tile["vector"].flatten().to_numpy().reshape(len(ids), -1)
                 # Doubles hold whole numbers exactly up to 2 ** 53; longer sums are taken as integers.
                 exact = largest * float(np.abs(rows).max(initial=1)) * rows.shape[1] < 2**53
@@ -81,10 +85,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     is no match; equal scores go by the smaller vec_id; a query with fewer
     than ``k`` candidates gets them all.  Rows with a null vec_id take no part.
     A repeated vec_id with equal score counts once for each row it has.
+    Vectors of unequal length are an error.
     """
     vectors = vectors.where("vec_id is not null")
     queries = store(queries.where("vec_id is not null").select("vec_id", "vector").distinct(), "queries")
-    size = queries.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
+    size = queries.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"), F.min(F.size("vector")).alias("least")).first()
+    if size.width != size.least:
+        raise ValueError(f"queries have from {size.least} to {size.width} components")
     blocks = max(1, -(-size.n * (size.width or 1) // BLOCK_VALUES))
     found = None
     for block in range(blocks):
@@ -93,9 +100,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
             search = _best(rows["vec_id"].to_numpy(), matrix, k)
             part = vectors.select("vec_id", "vector").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-            found = part if found is None else found.unionByName(part)
+            best = _merged(part, k)
+            best = store(best, "nearest") if blocks > 1 else best
+            found = best if found is None else found.unionByName(best)
     if found is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    return found
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of all tasks' lists for each query."""
     order = [F.desc("score"), F.asc("vec_id")]
     merged = found.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
     merged = merged.withColumn("rank", F.row_number().over(Window.partitionBy("query_id", "part").orderBy(*order)))

@@ -250,6 +250,11 @@ def test_nearest_of_ties_large_numbers_and_few_rows(spark, monkeypatch):
     few = frame.where("vec_id < 2")
     assert top_k.top_k(few, few, 4).count() == 2
     assert top_k.top_k(frame, frame.limit(0), 4).isEmpty()
+    uneven = spark.createDataFrame([(1, [1, 2]), (2, [1, 2, 3, 4]), (3, [5, 6])], "vec_id long, vector array<long>")
+    with pytest.raises(ValueError, match="from 2 to 4 components"):
+        top_k.top_k(uneven, uneven, 4)
+    with pytest.raises(Exception, match="must have 2 components"):
+        top_k.top_k(uneven, uneven.where("vec_id = 1"), 4).collect()
 
 
 def test_only_passages_of_the_full_length_are_removed(spark):
