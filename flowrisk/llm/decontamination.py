@@ -89,13 +89,17 @@ def _scan(docs: DataFrame, windows: WindowSet, columns: str) -> DataFrame:
     return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, f"{columns}, {FINDINGS}")
 
 
-def _window_sets(benchmark: DataFrame, n: int) -> Iterator[WindowSet]:
+def _window_sets(benchmark: DataFrame, n: int) -> tuple[Iterator[WindowSet], int]:
+    """The window sets of the benchmark, each built when it is asked for, and their number."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sets = -(-size // SET_BYTES) or 1
-    for i in range(sets):
+
+    def window_set(i: int) -> WindowSet:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(sets)) == i).toArrow()
-        yield WindowSet(list(zip(rows["item_id"].to_pylist(), rows["text"].to_pylist())), n)
+        return WindowSet(list(zip(rows["item_id"].to_pylist(), rows["text"].to_pylist())), n)
+
+    return map(window_set, range(sets)), sets
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
@@ -110,9 +114,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
     """
     narrow = docs.select("doc_id", document_key().alias("doc_key"), "text")
     columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, doc_key binary"
-    scans = [_scan(narrow, windows, columns) for windows in _window_sets(benchmark, n)]
-    if len(scans) == 1:
-        return scans[0]
+    sets, number = _window_sets(benchmark, n)
+    if number == 1:
+        return _scan(narrow, next(sets), columns)
+    # Each scan is stored before the next set is read, so the driver holds one set at a time.
+    scans = [store(_scan(narrow, windows, columns), "benchmark-scan") for windows in sets]
     everything = scans[0]
     for scan in scans[1:]:
         everything = everything.unionByName(scan)
