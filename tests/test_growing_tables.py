@@ -46,3 +46,9 @@ def test_a_chain_is_one_component(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     members = graph.connected_components(spark.range(41).withColumnRenamed("id", "node"), edges)
     assert {r.component for r in members.collect()} == {0} and members.count() == 41
+
+
+def test_stored_tables_are_compressed_columns(spark):
+    stored = session.materialize(spark.range(1000).withColumn("text", F.lit("the same text in each row")))
+    assert all(f.endswith(".parquet") for f in stored.inputFiles()) and stored.inputFiles()
+    assert stored.count() == 1000
