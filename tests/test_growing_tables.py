@@ -52,3 +52,13 @@ def test_stored_tables_are_compressed_columns(spark):
     stored = session.materialize(spark.range(1000).withColumn("text", F.lit("the same text in each row")))
     assert all(f.endswith(".parquet") for f in stored.inputFiles()) and stored.inputFiles()
     assert stored.count() == 1000
+
+
+@pytest.mark.parametrize("share", ["0.9", "0.5", "1", "0"])
+def test_forwarding_asks_a_fixed_number_of_questions(spark, share):
+    payments = read_payments(spark, data_dir("sf0.001")).withColumn("time", F.unix_micros(F.col("transaction_time").cast("timestamp")))
+    sent = payments.selectExpr("from_bank AS bank", "from_account AS account", "payment_currency AS currency", "time", "amount_paid AS amount").where("amount > 0")
+    received = sent.withColumns({"n": F.lit(1), "labels": F.lit(0)})
+    for hours in (1, 24, 24 * 365):
+        rows = forwarding._in_blocks(received, sent, hours * forwarding.HOUR, Decimal(share)).count()
+        assert rows <= 8.1 * sent.count()
