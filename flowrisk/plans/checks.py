@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrisk.functions.calendar import DEFAULT_CUTOFF, in_main_period, in_tail
-from flowrisk.operators.joins import join_on_keys
-from flowrisk.session import scratch_location
+from flowrisk.session import materialize, scratch_location
 from flowrisk.sources.tables import PAYMENT_COLUMNS, PAYMENTS_SCHEMA, conform, read_payments
 
 VALUE_COLUMNS = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
@@ -95,8 +94,8 @@ def null_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def _with_row_hash(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("__hash", F.xxhash64(*VALUE_COLUMNS))
+# Up to so many repeated hashes are shipped to every task.
+MAX_REPEATED_HASHES = 2_000_000
 
 
 def repeated_candidates(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,13 +103,15 @@ def repeated_candidates(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Copies share a 64-bit hash of their value columns, so only rows whose hash
     occurs more than once can have a copy.  Finding those hashes shuffles one
-    long per task-local hash instead of eleven columns per row.
+    long per row instead of eleven columns.  Where too many hashes repeat to
+    ship them to every task, all rows are possible copies, and grouping them
+    shuffles them once.
     """
-    hashed = _with_row_hash(payments)
-    repeated = hashed.groupBy("__hash").count().where(F.col("count") > 1).select("__hash")
-    candidates = join_on_keys(hashed, repeated, ["__hash"], "left_semi").drop("__hash")
-    singles = join_on_keys(hashed, repeated, ["__hash"], "left_anti").drop("__hash")
-    return candidates, singles
+    hashed = payments.withColumn("__hash", F.xxhash64(*VALUE_COLUMNS))
+    repeated = materialize(hashed.groupBy("__hash").count().where(F.col("count") > 1).select("__hash"))
+    if repeated.count() > MAX_REPEATED_HASHES:
+        return payments, payments.limit(0)
+    return tuple(hashed.join(F.broadcast(repeated), "__hash", how).drop("__hash") for how in ("left_semi", "left_anti"))
 
 
 def copy_sets(payments: DataFrame) -> DataFrame:

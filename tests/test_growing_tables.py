@@ -62,3 +62,11 @@ def test_forwarding_asks_a_fixed_number_of_questions(spark, share):
     for hours in (1, 24, 24 * 365):
         rows = forwarding._in_blocks(received, sent, hours * forwarding.HOUR, Decimal(share)).count()
         assert rows <= 8.1 * sent.count()
+
+
+def test_copies_are_found_with_any_number_of_repeated_hashes(spark, monkeypatch):
+    d = data_dir("odd")
+    report = lambda: sorted(map(tuple, checks.rerun_duplicate_report(spark, d).collect()))
+    few = report()
+    monkeypatch.setattr(checks, "MAX_REPEATED_HASHES", 0)
+    assert few and report() == few
