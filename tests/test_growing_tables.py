@@ -54,6 +54,13 @@ def test_stored_tables_are_compressed_columns(spark):
     assert stored.count() == 1000
 
 
+def test_reach_follows_links_that_repeat(spark, jobs):
+    links = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (2, 3), (3, 4), (4, 5)], "src long, dst long")
+    seeds = spark.createDataFrame([(1,)], "node long")
+    reached = graph.reach_downstream(seeds, links, 3)
+    assert sorted(map(tuple, reached.collect())) == [(1, 1), (2, 2), (3, 3)]
+
+
 @pytest.mark.parametrize("share", ["0.9", "0.5", "1", "0"])
 def test_forwarding_asks_a_fixed_number_of_questions(spark, share):
     payments = read_payments(spark, data_dir("sf0.001")).withColumn("time", F.unix_micros(F.col("transaction_time").cast("timestamp")))
