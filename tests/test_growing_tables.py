@@ -61,6 +61,14 @@ def test_reach_follows_links_that_repeat(spark, jobs):
     assert sorted(map(tuple, reached.collect())) == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_loops_need_few_jobs(spark, jobs, monkeypatch):
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2), (5, 6)], "src long, dst long")
+    loops = graph.closed_loops(links)
+    assert sorted(map(tuple, loops.collect())) == [(1, 0, 1), (2, 1, 1), (3, 1, 1)]
+    plan = loops._jdf.queryExecution().optimizedPlan().toString()
+    assert "__key_" not in plan
+
+
 @pytest.mark.parametrize("share", ["0.9", "0.5", "1", "0"])
 def test_forwarding_asks_a_fixed_number_of_questions(spark, share):
     payments = read_payments(spark, data_dir("sf0.001")).withColumn("time", F.unix_micros(F.col("transaction_time").cast("timestamp")))
