@@ -85,3 +85,11 @@ def test_copies_are_found_with_any_number_of_repeated_hashes(spark, monkeypatch)
     few = report()
     monkeypatch.setattr(checks, "MAX_REPEATED_HASHES", 0)
     assert few and report() == few
+
+
+def test_copies_are_removed_with_any_number_of_repeated_hashes(spark, monkeypatch):
+    d = data_dir("odd")
+    few = checks.payments_dedup(spark, d)
+    monkeypatch.setattr(checks, "MAX_REPEATED_HASHES", 0)
+    many = checks.payments_dedup(spark, d)
+    assert few.exceptAll(many).isEmpty() and few.count() == many.count()
