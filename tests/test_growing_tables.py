@@ -93,3 +93,13 @@ def test_copies_are_removed_with_any_number_of_repeated_hashes(spark, monkeypatc
     monkeypatch.setattr(checks, "MAX_REPEATED_HASHES", 0)
     many = checks.payments_dedup(spark, d)
     assert few.exceptAll(many).isEmpty() and few.count() == many.count()
+
+
+@pytest.mark.parametrize("layout", [storage.layout_by_time, storage.layout_by_sender, storage.layout_by_currency])
+def test_larger_tables_get_more_write_tasks(spark, monkeypatch, layout):
+    monkeypatch.setattr(layouts, "MAX_TASK_ROWS", 100)
+    payments = read_payments(spark, data_dir("sf0.001"))
+    path = tempfile.mkdtemp(prefix="flowrisk-layout-") + "/payments"
+    stored = layout(spark, data_dir("sf0.001"), path)
+    per_file = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert stored.count() == payments.count() and per_file <= 200
