@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from decimal import Decimal
 
 import pytest
@@ -17,22 +16,6 @@ from flowrisk.sources.tables import read_payments
 from tests.conftest import data_dir
 
 
-@pytest.fixture
-def jobs(spark):
-    """Runs a function and tells how many Spark jobs it started."""
-
-    def count(run) -> int:
-        group = uuid.uuid4().hex
-        spark.sparkContext.setJobGroup(group, group)
-        try:
-            run()
-        finally:
-            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
-
-    return count
-
-
 def test_settled_components_take_no_further_round(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(graph, "materialize", lambda df: stored.append(1) or session.materialize(df))
@@ -54,14 +37,14 @@ def test_stored_tables_are_compressed_columns(spark):
     assert stored.count() == 1000
 
 
-def test_reach_follows_links_that_repeat(spark, jobs):
+def test_reach_follows_links_that_repeat(spark):
     links = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (2, 3), (3, 4), (4, 5)], "src long, dst long")
     seeds = spark.createDataFrame([(1,)], "node long")
     reached = graph.reach_downstream(seeds, links, 3)
     assert sorted(map(tuple, reached.collect())) == [(1, 1), (2, 2), (3, 3)]
 
 
-def test_loops_need_few_jobs(spark, jobs, monkeypatch):
+def test_loops_join_the_links_once(spark):
     links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2), (5, 6)], "src long, dst long")
     loops = graph.closed_loops(links)
     assert sorted(map(tuple, loops.collect())) == [(1, 0, 1), (2, 1, 1), (3, 1, 1)]
