@@ -94,8 +94,10 @@ def null_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.explode(rows).alias("r")).select("r.*")
 
 
-# Up to so many repeated hashes are shipped to every task.
+# Up to so many repeated hashes are shipped to every task as they are.
 MAX_REPEATED_HASHES = 2_000_000
+# More of them are marked by their last bits in a bitmap of this many words of 64 bits.
+MARK_WORDS = 1 << 21
 
 
 def repeated_candidates(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,13 +106,18 @@ def repeated_candidates(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     Copies share a 64-bit hash of their value columns, so only rows whose hash
     occurs more than once can have a copy.  Finding those hashes shuffles one
     long per row instead of eleven columns.  Where too many hashes repeat to
-    ship them to every task, all rows are possible copies, and grouping them
-    shuffles them once.
+    ship them to every task, a bitmap of bounded size is shipped instead.  It
+    marks all of them and a few others, whose rows count as possible copies too.
     """
     hashed = payments.withColumn("__hash", F.xxhash64(*VALUE_COLUMNS))
     repeated = materialize(hashed.groupBy("__hash").count().where(F.col("count") > 1).select("__hash"))
     if repeated.count() > MAX_REPEATED_HASHES:
-        return payments, payments.limit(0)
+        word, bit = F.shiftright("__hash", 6).bitwiseAND(MARK_WORDS - 1), F.expr("cast(__hash & 63 as int)")
+        mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+        marks = repeated.groupBy(word.alias("__word")).agg(F.bit_or(mark).alias("__marks"))
+        marked = hashed.withColumn("__word", word).join(F.broadcast(marks), "__word", "left")
+        possible = F.coalesce(F.getbit("__marks", bit) == 1, F.lit(False))
+        return tuple(marked.where(kept).select(*payments.columns) for kept in (possible, ~possible))
     return tuple(hashed.join(F.broadcast(repeated), "__hash", how).drop("__hash") for how in ("left_semi", "left_anti"))
 
 

@@ -12,7 +12,7 @@ from flowrisk import session
 from flowrisk.operators import graph
 from flowrisk.plans import checks, forwarding, storage
 from flowrisk.sources import layouts
-from flowrisk.sources.tables import read_payments
+from flowrisk.sources.tables import PAYMENTS_SCHEMA, read_payments
 from tests.conftest import data_dir
 
 
@@ -78,6 +78,17 @@ def test_copies_are_removed_with_any_number_of_repeated_hashes(spark, monkeypatc
     assert few.exceptAll(many).isEmpty() and few.count() == many.count()
 
 
+def test_only_possible_copies_are_grouped_when_many_hashes_repeat(spark, monkeypatch):
+    monkeypatch.setattr(checks, "MAX_REPEATED_HASHES", 0)
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in PAYMENTS_SCHEMA}
+    columns |= {"transaction_id": F.col("id"), "from_account": (F.col("id") % 4990).cast("string")}
+    payments = spark.range(5000).select(*[value.alias(name) for name, value in columns.items()])
+    candidates, singles = checks.repeated_candidates(payments)
+    assert 20 <= candidates.count() < 30
+    assert candidates.unionByName(singles).exceptAll(payments).isEmpty() and candidates.count() + singles.count() == 5000
+    assert checks.deduplicate(payments).agg(F.count("*"), F.max("transaction_id")).first() == (4990, 4989)
+
+
 @pytest.mark.parametrize("layout", [storage.layout_by_time, storage.layout_by_sender, storage.layout_by_currency])
 def test_larger_tables_get_more_write_tasks(spark, monkeypatch, layout):
     monkeypatch.setattr(layouts, "MAX_TASK_ROWS", 100)
