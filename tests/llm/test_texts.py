@@ -41,6 +41,21 @@ def test_decoding_restores_every_document(spark, folder):
     assert sentencepiece.round_trip(docs, MODEL).where("restored").count() == docs.count()
 
 
+def test_texts_are_encoded_and_decoded_by_one_python_worker(spark, folder):
+    coded = sentencepiece.round_trip(read(spark, folder, "documents"), MODEL)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+
+
+def test_decoded_texts_of_long_and_short_documents(spark):
+    texts = {1: awkward(1, 15), 2: awkward(2, 300), 3: "", 4: None}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    decode = sentencepiece.Encoder(sentencepiece.read_model(MODEL)).model.decode
+    rows = sentencepiece.encode(docs, MODEL, giant=100, chunk=64, decoded=True).collect()
+    assert {r.doc_id: r.text for r in rows} == {r.doc_id: None if r.ids is None else decode(r.ids) for r in rows}
+    assert {r.doc_id for r in rows if r.text is None} == {4}
+
+
 def test_odd_rows_are_encoded(spark, odd_docs):
     assert sentencepiece.round_trip(odd_docs, MODEL).where("restored").count() == len(ODD_ROWS)
     assert sentencepiece.round_trip(odd_docs.limit(0), MODEL).isEmpty()
